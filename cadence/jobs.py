@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.joins import enrich
-from cadence.plans import listening
+from cadence.plans import activity, listening
 from cadence.sources.tables import read_table
 
 
@@ -137,3 +137,58 @@ def trending_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def song_plays_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listening.song_plays_rolling_7day(plays_table(spark, tables_dir))
+
+
+# --- activity --------------------------------------------------------------
+
+
+def daily_active_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_active_listeners(plays_table(spark, tables_dir))
+
+
+def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_daily_listeners(plays_table(spark, tables_dir))
+
+
+def rolling_7day_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_7day_listeners(plays_table(spark, tables_dir))
+
+
+def hourly_play_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_play_profile(plays_table(spark, tables_dir))
+
+
+def listening_time_per_user_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.listening_time_per_user_day(plays_table(spark, tables_dir))
+
+
+def listener_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.listener_activity_span(plays_table(spark, tables_dir))
+
+
+def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_retention_cohorts(plays_table(spark, tables_dir))
+
+
+def inactive_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.inactive_listeners(plays_table(spark, tables_dir))
+
+
+def new_song_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_song_discovery(plays_table(spark, tables_dir))
+
+
+def bot_like_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.bot_like_listeners(plays_table(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.late_arrivals_report(plays_table(spark, tables_dir))
+
+
+def listener_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.listener_sessions(plays_table(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.session_summary(plays_table(spark, tables_dir))
