@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.joins import enrich
-from cadence.plans import activity, listening
+from cadence.plans import activity, catalog, listening, quality
+from cadence.sources import play_lines
 from cadence.sources.tables import read_table
 
 
@@ -24,6 +25,14 @@ def songs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "songs")
 
 
+def play_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "play_lines")
+
+
+def song_changes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "song_changes")
+
+
 def enriched_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
 
@@ -192,3 +201,67 @@ def listener_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.session_summary(plays_table(spark, tables_dir))
+
+
+# --- raw files and quality ---------------------------------------------------
+
+
+def scan_play_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return play_lines.scan_play_files(play_lines_table(spark, tables_dir))
+
+
+def quarantine_play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return play_lines.quarantine_play_lines(play_lines_table(spark, tables_dir))
+
+
+def validate_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_plays(plays_table(spark, tables_dir))
+
+
+def play_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.play_quality_report(plays_table(spark, tables_dir))
+
+
+def dedupe_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_plays(plays_table(spark, tables_dir))
+
+
+def union_play_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.union_play_sources(plays_table(spark, tables_dir), play_lines_table(spark, tables_dir))
+
+
+def dedupe_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_delivered_files(play_lines_table(spark, tables_dir))
+
+
+# --- catalog -----------------------------------------------------------------
+
+
+def catalog_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.catalog_key_check(songs_table(spark, tables_dir))
+
+
+def orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.orphan_plays(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def unplayed_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.unplayed_songs(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.label_variants(songs_table(spark, tables_dir))
+
+
+def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.catalog_upsert(songs_table(spark, tables_dir), song_changes_table(spark, tables_dir))
+
+
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.catalog_history(songs_table(spark, tables_dir), song_changes_table(spark, tables_dir))
+
+
+def enrich_as_of_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.enrich_as_of_catalog(
+        plays_table(spark, tables_dir), songs_table(spark, tables_dir), song_changes_table(spark, tables_dir)
+    )
