@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.joins import enrich
-from cadence.plans import activity, catalog, listening, quality
+from cadence.plans import activity, catalog, graph, listening, quality, recommend
 from cadence.sources import play_lines
+from cadence.sources.storage import job_dir
 from cadence.sources.tables import read_table
 
 
@@ -265,3 +266,34 @@ def enrich_as_of_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.enrich_as_of_catalog(
         plays_table(spark, tables_dir), songs_table(spark, tables_dir), song_changes_table(spark, tables_dir)
     )
+
+
+# --- recommendations and transitions -----------------------------------------
+
+
+def mood_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plays, songs = plays_table(spark, tables_dir), songs_table(spark, tables_dir)
+    return recommend.mood_recommendations(enrich(plays, songs), plays, songs)
+
+
+def taste_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend.taste_weights(enriched_log(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def weighted_song_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    songs = songs_table(spark, tables_dir)
+    weights = recommend.taste_weights(enriched_log(spark, tables_dir), songs)
+    return recommend.weighted_song_sample(weights, songs)
+
+
+def song_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.song_transitions(plays_table(spark, tables_dir))
+
+
+def next_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.next_song_recommendations(graph.song_transitions(plays_table(spark, tables_dir)))
+
+
+def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = job_dir(spark, "song_transition_rank", tables_dir)
+    return graph.song_transition_rank(spark, graph.song_transitions(plays_table(spark, tables_dir)), work)

@@ -55,3 +55,14 @@ def enrich(
         "mood",
         *keep,
     )
+
+
+def with_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global total, a cell list) to every row.
+
+    The one-row side is broadcast and met through an equi-join on a constant key, so
+    every task reads it locally and ``df`` is not moved.
+    """
+    left = df.withColumn("_one", F.lit(1))
+    right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
+    return left.join(right, "_one").drop("_one")

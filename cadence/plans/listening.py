@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.time import parse_play_time
 from cadence.operators.distinct import hybrid_distinct_count
+from cadence.operators.joins import with_scalar_row
 from cadence.operators.quantiles import value_at_rank
 from cadence.operators.ranking import rows_at_group_max, top_k, top_n_per_group
 from cadence.plans.common import SQL_WITH, SQL_WITH_PLAYS, non_negative_seconds, valid_time_plays
@@ -397,7 +398,7 @@ def heavy_hitter_songs(plays: DataFrame, share: float = 0.01) -> DataFrame:
     rows = plays.where(F.col("song_id").isNotNull()).select("song_id")
     counts = rows.groupBy("song_id").agg(_count("n"))
     total = counts.agg(F.sum("n").alias("_total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(
+    shares = with_scalar_row(counts, total).select(
         "song_id", (F.col("n") / F.col("_total")).alias("share_est")
     )
     return shares.where(F.col("share_est") > F.lit(share))
