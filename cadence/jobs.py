@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.joins import enrich
-from cadence.plans import activity, catalog, graph, listening, quality, recommend
+from cadence.plans import activity, catalog, graph, listening, loads, quality, recommend, report, sampling
 from cadence.sources import play_lines
 from cadence.sources.storage import job_dir
 from cadence.sources.tables import read_table
@@ -297,3 +297,30 @@ def next_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame
 def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = job_dir(spark, "song_transition_rank", tables_dir)
     return graph.song_transition_rank(spark, graph.song_transitions(plays_table(spark, tables_dir)), work)
+
+
+# --- report, loads and sampling ----------------------------------------------
+
+
+def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "report_run", tables_dir)
+    return report.report_run(spark, plays_table(spark, tables_dir), songs_table(spark, tables_dir), out)
+
+
+def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("plays", "songs", "play_lines", "song_changes")
+    return report.table_counts({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def daily_plays_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = job_dir(spark, "daily_plays_load", tables_dir)
+    return loads.daily_plays_load(spark, plays_table(spark, tables_dir), table)
+
+
+def incremental_song_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = job_dir(spark, "incremental_song_stats", tables_dir)
+    return loads.incremental_song_stats(spark, plays_table(spark, tables_dir), work)
+
+
+def stratified_play_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.stratified_play_sample(plays_table(spark, tables_dir), songs_table(spark, tables_dir))

@@ -33,15 +33,18 @@ def enrich(
     songs: DataFrame,
     keep: tuple[str, ...] = (),
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    keep_catalog: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each play joined to every catalog row with an identical ``song_id``.
 
     Inner join: plays of unknown songs and plays with a NULL ``song_id`` drop out, and a
     song id repeated in the catalog yields one row per catalog row. ``timestamp`` is the
     play's text parsed strictly (NULL when not a real time); rows are kept either way.
-    ``keep`` names extra play columns to carry (e.g. ``received_at``).
+    ``keep`` and ``keep_catalog`` name extra play and catalog columns to carry.
     """
-    catalog = broadcast_if_small(songs.select("song_id", "title", "artist", "genre", "mood"), max_broadcast_rows)
+    catalog = broadcast_if_small(
+        songs.select("song_id", "title", "artist", "genre", "mood", *keep_catalog), max_broadcast_rows
+    )
     log = plays.select("user_id", "song_id", "timestamp", "duration_sec", *keep)
     joined = log.join(catalog, "song_id", "inner")
     return joined.select(
@@ -54,6 +57,7 @@ def enrich(
         "genre",
         "mood",
         *keep,
+        *keep_catalog,
     )
 
 
