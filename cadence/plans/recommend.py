@@ -114,11 +114,13 @@ QUALIFY row_number() OVER (PARTITION BY d.user_id
 """
 
 
-def _favourites(counts: DataFrame, label: str, n: int) -> DataFrame:
-    top = top_n_per_group(
-        counts.where(F.col(label).isNotNull()), ["user_id"], [F.desc("n"), F.asc(label)], n
-    )
-    return top.groupBy("user_id").agg(F.collect_list(label).alias(f"_fav_{label}"))
+def _favourites(gm: DataFrame, label: str, n: int) -> DataFrame:
+    """Every listener of ``gm`` with the array of their ``n`` most-played non-NULL labels."""
+    counts = gm.groupBy("user_id", label).agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("user_id").orderBy(F.col(label).isNull(), F.desc("n"), F.asc(label))
+    ranked = counts.withColumn("_r", F.row_number().over(order))
+    fav = F.when((F.col("_r") <= n) & F.col(label).isNotNull(), F.col(label))
+    return ranked.groupBy("user_id").agg(F.collect_list(fav).alias(f"_fav_{label}"))
 
 
 def taste_weights(
@@ -134,43 +136,37 @@ def taste_weights(
     A listener's favourite genres and moods are their ``favourites`` most-played
     (ties by name). weight = ``genre_boost`` if the genre is a favourite (else 1) times
     ``mood_boost`` if the mood is (else 1); song_prob = weight / sum(weight x n_songs)
-    over the listener's cells. One pass over the enriched log counts plays per
-    (listener, genre, mood); the cell list is catalog-sized and joins each listener
-    row through a one-row broadcast.
+    over the listener's cells.
+
+    One pass over the enriched log counts plays per (listener, genre, mood); both
+    favourite lists derive from that small table. The cell list is catalog-sized and
+    reaches each listener row through a one-row broadcast; the listener's total is a
+    window over its own cells, which are already grouped by listener.
     """
     gm = enriched.where(F.col("user_id").isNotNull()).groupBy("user_id", "genre", "mood").agg(_count("n"))
-    fav_g = _favourites(gm.groupBy("user_id", "genre").agg(F.sum("n").alias("n")), "genre", favourites)
-    fav_m = _favourites(gm.groupBy("user_id", "mood").agg(F.sum("n").alias("n")), "mood", favourites)
-    users = gm.select("user_id").distinct().join(fav_g, "user_id", "left").join(fav_m, "user_id", "left")
+    users = _favourites(gm, "genre", favourites).join(_favourites(gm, "mood", favourites), "user_id")
     cells = (
         songs.where(F.col("genre").isNotNull() & F.col("mood").isNotNull())
         .groupBy("genre", "mood")
         .agg(_count("n_songs"))
         .agg(F.collect_list(F.struct("genre", "mood", "n_songs")).alias("_cells"))
     )
-    fg = F.coalesce(F.col("_fav_genre"), F.array().cast("array<string>"))
-    fm = F.coalesce(F.col("_fav_mood"), F.array().cast("array<string>"))
-
-    def weight(c):
-        return F.when(F.array_contains(fg, c["genre"]), F.lit(genre_boost)).otherwise(F.lit(1)) * F.when(
-            F.array_contains(fm, c["mood"]), F.lit(mood_boost)
-        ).otherwise(F.lit(1))
-
-    with_cells = with_scalar_row(users, cells)
-    total = F.aggregate(F.col("_cells"), F.lit(0).cast("bigint"), lambda acc, c: acc + weight(c) * c["n_songs"])
-    per_user = with_cells.select("user_id", fg.alias("_fg"), fm.alias("_fm"), total.alias("_total"), F.explode("_cells").alias("c"))
+    per_user = with_scalar_row(users, cells).select(
+        "user_id", "_fav_genre", "_fav_mood", F.explode("_cells").alias("c")
+    )
     w = (
-        F.when(F.array_contains(F.col("_fg"), F.col("c.genre")), F.lit(genre_boost)).otherwise(F.lit(1))
-        * F.when(F.array_contains(F.col("_fm"), F.col("c.mood")), F.lit(mood_boost)).otherwise(F.lit(1))
+        F.when(F.array_contains(F.col("_fav_genre"), F.col("c.genre")), F.lit(genre_boost)).otherwise(F.lit(1))
+        * F.when(F.array_contains(F.col("_fav_mood"), F.col("c.mood")), F.lit(mood_boost)).otherwise(F.lit(1))
     ).cast("int")
-    return per_user.select(
+    rows = per_user.select(
         "user_id",
         F.col("c.genre").alias("genre"),
         F.col("c.mood").alias("mood"),
         F.col("c.n_songs").alias("n_songs"),
         w.alias("weight"),
-        (w / F.col("_total")).alias("song_prob"),
     )
+    total = F.sum(F.col("weight") * F.col("n_songs")).over(Window.partitionBy("user_id"))
+    return rows.withColumn("song_prob", F.col("weight") / total)
 
 
 _WEIGHTS_SQL = SQL_WITH + """
