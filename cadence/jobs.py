@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.joins import enrich
-from cadence.plans import activity, catalog, graph, listening, loads, quality, recommend, report, sampling
+from cadence.plans import activity, catalog, graph, listening, loads, ml, quality, recommend, report, sampling
 from cadence.sources import play_lines
 from cadence.sources.storage import job_dir
 from cadence.sources.tables import read_table
@@ -324,3 +324,30 @@ def incremental_song_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_play_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.stratified_play_sample(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+# --- learned models ------------------------------------------------------------
+
+
+def listener_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.listener_clusters(spark, enriched_log(spark, tables_dir))
+
+
+def mood_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.mood_classifier(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def mood_classifier_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.mood_classifier_quality(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def song_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.song_embeddings(plays_table(spark, tables_dir))
+
+
+def genre_plays_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.genre_plays_forecast(enriched_log(spark, tables_dir))
+
+
+def collaborative_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.collaborative_recommendations(spark, plays_table(spark, tables_dir), songs_table(spark, tables_dir))
