@@ -36,10 +36,15 @@ def read_songs_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_plays_csv(df: DataFrame, path: str) -> None:
-    """Write a play log as CSV with a header (times as ``yyyy-MM-dd HH:mm:ss``)."""
+    """Write a play log as CSV with a header (times as ``yyyy-MM-dd HH:mm:ss``).
+
+    Values keep their surrounding spaces: an id with a trailing space is a different id.
+    """
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
