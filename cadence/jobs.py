@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.joins import enrich
-from cadence.plans import activity, catalog, graph, listening, loads, ml, quality, recommend, report, sampling
+from cadence.plans import (
+    activity,
+    catalog,
+    graph,
+    listening,
+    loads,
+    ml,
+    primitives,
+    quality,
+    recommend,
+    report,
+    sampling,
+)
+from cadence.sources.sinks import write_json, write_parquet
 from cadence.sources import play_lines
 from cadence.sources.storage import job_dir
 from cadence.sources.tables import read_table
@@ -351,3 +364,105 @@ def genre_plays_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collaborative_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.collaborative_recommendations(spark, plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+# --- single relational steps ---------------------------------------------------
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.project_columns(enriched_log(spark, tables_dir))
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.derive_column(plays_table(spark, tables_dir))
+
+
+def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.count_by_key(plays_table(spark, tables_dir))
+
+
+def count_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.count_by_keys(enriched_log(spark, tables_dir))
+
+
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_equals(songs_table(spark, tables_dir))
+
+
+def filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_since(enriched_log(spark, tables_dir))
+
+
+def filter_hour_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_hour_range(plays_table(spark, tables_dir))
+
+
+def filter_not_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_not_in(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_aggregates(enriched_log(spark, tables_dir))
+
+
+def join_cross_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_cross_candidates(enriched_log(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def join_anti_unheard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plays, songs = plays_table(spark, tables_dir), songs_table(spark, tables_dir)
+    return primitives.join_anti_unheard(plays, songs, enrich(plays, songs))
+
+
+def distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.distinct_pairs(enriched_log(spark, tables_dir))
+
+
+def group_max_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.group_max_with_ties(enriched_log(spark, tables_dir))
+
+
+def sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.sort_global(plays_table(spark, tables_dir))
+
+
+def sample_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.sample_k_per_group(plays_table(spark, tables_dir))
+
+
+def extract_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.extract_hour(plays_table(spark, tables_dir))
+
+
+def lookback_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.lookback_cutoff(plays_table(spark, tables_dir))
+
+
+def ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.ratio(enriched_log(spark, tables_dir))
+
+
+def random_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.random_key(songs_table(spark, tables_dir))
+
+
+def empty_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations for a cohort no listener can join: an empty result that keeps
+    its four typed columns."""
+    plays, songs = plays_table(spark, tables_dir), songs_table(spark, tables_dir)
+    return recommend.mood_recommendations(enrich(plays, songs), plays, songs, from_mood=None)
+
+
+def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Night owls written as JSON Lines to shared storage and read back."""
+    path = job_dir(spark, "sink_json", tables_dir)
+    result = listening.night_owls(plays_table(spark, tables_dir))
+    write_json(result, path)
+    return spark.read.schema(result.schema).json(path)
+
+
+def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched log written as Parquet to shared storage and read back."""
+    path = job_dir(spark, "sink_parquet", tables_dir)
+    write_parquet(enriched_log(spark, tables_dir), path)
+    return spark.read.parquet(path)

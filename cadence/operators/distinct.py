@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.joins import broadcast_if_small
 
 
 def hybrid_distinct_count(
@@ -37,9 +36,11 @@ def hybrid_distinct_count(
         F.approx_count_distinct(value_col, rsd).alias("_est"),
         *extra_aggs,
     )
+    # The small groups are few rows (one per group); adaptive execution broadcasts
+    # them at run time when they are small enough.
     small_keys = sketch.where(F.col("_est") <= exact_below).select(*keys)
     exact = (
-        df.join(broadcast_if_small(small_keys), keys, "left_semi")
+        df.join(small_keys, keys, "left_semi")
         .where(F.col(value_col).isNotNull())
         .select(*keys, value_col)
         .distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.time import parse_play_time, play_time_is_valid
 from cadence.operators.joins import broadcast_if_small
-from cadence.sources.play_lines import scan_play_files
+from cadence.sources.play_lines import SCAN_PLAY_FILES_SQL, scan_play_files
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +108,18 @@ def union_play_sources(plays: DataFrame, lines: DataFrame) -> DataFrame:
     return stored.unionByName(delivered)
 
 
+UNION_PLAY_SOURCES_SQL = (
+    SCAN_PLAY_FILES_SQL.replace("SELECT file_name, line_no, f[1] AS user_id", ", files AS (SELECT file_name, line_no, f[1] AS user_id", 1)
+    .rstrip()
+    + "),\n"
+    + "logs AS (SELECT *, CASE WHEN regexp_full_match(\"timestamp\", "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]') "
+    "THEN try_strptime(\"timestamp\", '%Y-%m-%d %H:%M:%S') END AS ts FROM plays)\n"
+    "SELECT user_id, song_id, ts AS \"timestamp\", duration_sec, 'log' AS source FROM logs\n"
+    "UNION ALL SELECT user_id, song_id, \"timestamp\", duration_sec, 'file' FROM files\n"
+)
+
+
 def dedupe_delivered_files(lines: DataFrame) -> DataFrame:
     """Files delivered more than once with identical content, each with the kept copy.
 

@@ -91,7 +91,19 @@ def mood_recommendations(
             s["artist"].alias("artist"),
         ),
     )
-    first = F.slice(F.array_sort(keyed), 1, F.size("_heard") + F.lit(k))
+    # Keys are uniform hex strings, so the smallest ``need`` of them almost surely lie
+    # below the quantile 8 * need / size: sort only those. If fewer survive (or the
+    # quantile reaches 1), sort the whole chunk; the answer is exact either way.
+    need = F.size("_heard") + F.lit(k)
+    share = F.lit(8.0) * need / F.size("_songs")
+    cutoff = F.when(
+        share < 1, F.lower(F.lpad(F.hex(F.floor(share * F.lit(float(1 << 32))).cast("bigint")), 8, "0"))
+    ).otherwise(F.lit("g"))
+    keyed_col = "_keyed"
+    low = F.filter(F.col(keyed_col), lambda s: s["k"] < F.col("_cutoff"))
+    pool_part = F.when(F.size(low) >= need, low).otherwise(F.col(keyed_col))
+    first = F.slice(F.array_sort(pool_part), 1, need)
+    paired = paired.select("user_id", "_heard", keyed.alias(keyed_col), cutoff.alias("_cutoff"), "_songs")
     unheard = F.filter(first, lambda s: ~F.array_contains(F.col("_heard"), s["song_id"]))
     per_chunk = paired.select("user_id", F.explode(F.slice(unheard, 1, k)).alias("c")).select(
         "user_id", "c.k", "c.song_id", "c.title", "c.artist"
