@@ -12,6 +12,8 @@ stage and a filter on it sits right after the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def to_date_ntz(ts: Column | str) -> Column:
     return F.to_date(_as_col(ts))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock TIMESTAMP_NTZ constant, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the clock hour holding a TIMESTAMP_NTZ value."""
     return F.date_trunc("hour", _as_col(ts))

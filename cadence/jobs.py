@@ -10,6 +10,7 @@ streams) write under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators.joins import enrich
 from cadence.plans import (
@@ -55,7 +56,10 @@ def enriched_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enriched_log(spark, tables_dir)
+    """The enriched log, exported as a Parquet folder (replaced whole) and read back."""
+    path = job_dir(spark, "enriched_plays", tables_dir)
+    write_parquet(enriched_log(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def favorite_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,16 +224,29 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw files and quality ---------------------------------------------------
 
 
+def _load_play_files(spark: SparkSession, tables_dir: str) -> str:
+    work = job_dir(spark, "play_files", tables_dir)
+    play_lines.load_play_files(play_lines_table(spark, tables_dir), f"{work}/accepted", f"{work}/quarantine")
+    return work
+
+
 def scan_play_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return play_lines.scan_play_files(play_lines_table(spark, tables_dir))
+    """Accepted plays of the raw files, loaded as a table (rejects go to a quarantine)."""
+    return spark.read.parquet(f"{_load_play_files(spark, tables_dir)}/accepted")
 
 
 def quarantine_play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return play_lines.quarantine_play_lines(play_lines_table(spark, tables_dir))
+    """Rejected raw lines with their reason, loaded as their own table."""
+    return spark.read.parquet(f"{_load_play_files(spark, tables_dir)}/quarantine")
 
 
 def validate_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_plays(plays_table(spark, tables_dir))
+    """Every play tagged with its first broken rule; valid rows are written to a clean
+    table and invalid ones to a quarantine, and both are read back together."""
+    work = job_dir(spark, "validate_plays", tables_dir)
+    quality.write_validated(plays_table(spark, tables_dir), f"{work}/clean", f"{work}/quarantine")
+    clean = spark.read.parquet(f"{work}/clean").withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{work}/quarantine"))
 
 
 def play_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +254,10 @@ def play_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dedupe_plays(plays_table(spark, tables_dir))
+    """The log with repeated deliveries removed, written as a table and read back."""
+    path = job_dir(spark, "dedupe_plays", tables_dir)
+    write_parquet(quality.dedupe_plays(plays_table(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def union_play_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,11 +288,19 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.catalog_upsert(songs_table(spark, tables_dir), song_changes_table(spark, tables_dir))
+    """The catalog table after applying the change feed (a new version only if it changed)."""
+    table = job_dir(spark, "catalog_upsert", tables_dir)
+    catalog.upsert_catalog_table(spark, table, songs_table(spark, tables_dir), song_changes_table(spark, tables_dir))
+    current, _ = catalog.read_catalog_table(spark, table)
+    return current
 
 
 def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.catalog_history(songs_table(spark, tables_dir), song_changes_table(spark, tables_dir))
+    """Every catalog version with its validity period, written as a table and read back."""
+    path = job_dir(spark, "catalog_history", tables_dir)
+    history = catalog.catalog_history(songs_table(spark, tables_dir), song_changes_table(spark, tables_dir))
+    write_parquet(history, path)
+    return spark.read.parquet(path)
 
 
 def enrich_as_of_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,9 +48,10 @@ SELECT c.song_id, copies, versions FROM c JOIN v ON c.song_id IS NOT DISTINCT FR
 def check_catalog_keys(songs: DataFrame, fail: bool = False) -> int:
     """Warn (or raise, with ``fail``) when the catalog repeats a song id; returns how many do."""
     repeated = catalog_key_check(songs)
-    n = repeated.count()
+    n, conflicting = repeated.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum((F.col("versions") > 1).cast("int")), F.lit(0))
+    ).first()
     if n:
-        conflicting = repeated.where(F.col("versions") > 1).count()
         msg = f"catalog repeats {n} song ids ({conflicting} with conflicting copies)"
         if fail:
             raise ValueError(msg)

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.time import parse_play_time
+from cadence.functions.time import ntz_literal, parse_play_time
 from cadence.operators.distinct import hybrid_distinct_count
 from cadence.operators.joins import with_scalar_row
 from cadence.operators.quantiles import value_at_rank
@@ -27,7 +27,7 @@ AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0)
 
 
 def _since(as_of: dt.datetime, days: int) -> F.Column:
-    return F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    return ntz_literal(as_of - dt.timedelta(days=days))
 
 
 def _count(name: str) -> F.Column:
@@ -466,7 +466,7 @@ def trending_songs(
     rows = valid_time_plays(plays, require_song=True)
     week1 = _since(as_of, 7)
     week2 = _since(as_of, 14)
-    end = F.lit(as_of).cast("timestamp_ntz")
+    end = ntz_literal(as_of)
     rows = rows.where((F.col("ts") >= week2) & (F.col("ts") < end))
     agg = rows.groupBy("song_id").agg(
         F.count(F.when(F.col("ts") >= week1, F.lit(1))).alias("recent"),

@@ -9,6 +9,7 @@ costs a re-read of files, not a recomputation of the join.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def report_run(
     out_dir: str,
     as_of: dt.datetime = listening.AS_OF,
     seed: int = 42,
+    parallel_jobs: int = 3,
 ) -> DataFrame:
     """Run the report into ``out_dir`` and return rows written per output.
 
@@ -67,12 +69,20 @@ def report_run(
     write_parquet(enrich(plays, songs), path["enriched_logs"])
     enriched = spark.read.parquet(path["enriched_logs"])
 
-    write_json(listening.favorite_genre(enriched), path["user_favorite_genres"])
-    write_json(listening.song_listen_stats(plays), path["avg_listen_time_per_song"])
-    write_json(listening.top_songs_week(enriched, as_of=as_of), path["top_songs_this_week"])
-    write_json(recommend.mood_recommendations(enriched, plays, songs, seed=seed), path["happy_recommendations"])
-    write_json(listening.genre_loyalty(enriched), path["genre_loyalty_scores"])
-    write_json(listening.night_owls(plays), path["night_owl_users"])
+    results = {
+        "user_favorite_genres": lambda: listening.favorite_genre(enriched),
+        "avg_listen_time_per_song": lambda: listening.song_listen_stats(plays),
+        "top_songs_this_week": lambda: listening.top_songs_week(enriched, as_of=as_of),
+        "happy_recommendations": lambda: recommend.mood_recommendations(enriched, plays, songs, seed=seed),
+        "genre_loyalty_scores": lambda: listening.genre_loyalty(enriched),
+        "night_owl_users": lambda: listening.night_owls(plays),
+    }
+    # The six analyses are independent jobs; submitting them together lets the
+    # scheduler overlap them instead of leaving executors idle between jobs.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        done = [pool.submit(lambda name=name: write_json(build(), path[name])) for name, build in results.items()]
+        for f in done:
+            f.result()
 
     counts = [("input_plays", plays.count()), ("input_songs", songs.count())]
     counts.append(("enriched_logs", spark.read.parquet(path["enriched_logs"]).count()))
