@@ -2,61 +2,84 @@
 
 A window partitioned by listener alone sends all of one listener's plays to a single
 task; a bot or a shared account can hold a large share of the log. These operators
-partition by (listener, day) instead and stitch day boundaries together with a small
-per-(listener, day) table: each day bucket is processed in parallel, and only one row
-per bucket crosses bucket boundaries.
+partition by (listener, day) instead and stitch day boundaries together with small
+per-(listener, day) tables: each day bucket is processed in parallel, the full rows
+are shuffled once, and only one row per bucket (or per session segment) crosses
+bucket boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_B = "_bucket"
 
-def _seconds(n: int):
+
+def _seconds(n: int) -> Column:
     return F.make_dt_interval(secs=F.lit(n))
 
 
-def sessionize(df: DataFrame, gap_seconds: int = 1800, user_col: str = "user_id", ts_col: str = "ts") -> DataFrame:
-    """Add ``session_start`` to every row: the time of the first play of its session.
+def session_segments(df: DataFrame, gap_seconds: int = 1800, user_col: str = "user_id", ts_col: str = "ts") -> DataFrame:
+    """Mark session starts inside each (listener, day) bucket.
 
-    A session starts at a listener's first play and again at each play more than
-    ``gap_seconds`` after the previous play start; equal times share a session. Rows
-    must have a non-NULL user and time.
+    Adds ``_bucket`` (the day) and ``_segment`` (time of the latest session start at or
+    before the row within its bucket; NULL for rows that continue a session begun on
+    an earlier day). A play starts a session when it is the listener's first or comes
+    more than ``gap_seconds`` after the previous play start; equal times share one.
+    Rows must have a non-NULL user and time.
     """
-    b = "_bucket"
-    rows = df.withColumn(b, F.to_date(ts_col))
-    keys = [user_col, b]
-    w_user_buckets = Window.partitionBy(user_col).orderBy(b)
-
-    # Latest play time of the listener before each day bucket.
+    rows = df.withColumn(_B, F.to_date(ts_col))
+    keys = [user_col, _B]
+    # Latest play time of the listener before each bucket: a small per-bucket table.
     buckets = rows.groupBy(*keys).agg(F.max(ts_col).alias("_bmax"))
-    buckets = buckets.select(*keys, F.lag("_bmax").over(w_user_buckets).alias("_prev_bucket_max"))
-
-    w_in = Window.partitionBy(*keys).orderBy(ts_col)
-    marked = (
-        rows.join(buckets, keys, "inner")
-        .withColumn("_prev", F.coalesce(F.lag(ts_col).over(w_in), F.col("_prev_bucket_max")))
-        .withColumn(
-            "_is_start",
-            F.col("_prev").isNull() | (F.col(ts_col) > F.col("_prev") + _seconds(gap_seconds)),
-        )
-        # Range frame (the default with an ordering) so equal times see each other.
-        .withColumn("_start_in_bucket", F.max(F.when(F.col("_is_start"), F.col(ts_col))).over(w_in))
+    buckets = buckets.select(
+        *keys, F.lag("_bmax").over(Window.partitionBy(user_col).orderBy(_B)).alias("_prev_bucket_max")
     )
+    w_in = Window.partitionBy(*keys).orderBy(ts_col)
+    prev = F.coalesce(F.lag(ts_col).over(w_in), F.col("_prev_bucket_max"))
+    is_start = prev.isNull() | (F.col(ts_col) > prev + _seconds(gap_seconds))
+    marked = rows.join(buckets, keys, "inner").withColumn("_is_start", is_start)
+    # Range frame (the default with an ordering), so equal times see each other.
+    marked = marked.withColumn("_segment", F.max(F.when(F.col("_is_start"), F.col(ts_col))).over(w_in))
+    return marked.drop("_prev_bucket_max", "_is_start")
+
 
-    # Session still open at the end of each earlier bucket, carried forward by day.
-    last_start = marked.groupBy(*keys).agg(F.max(F.when(F.col("_is_start"), F.col(ts_col))).alias("_last_start"))
+def sessions(
+    df: DataFrame,
+    gap_seconds: int = 1800,
+    user_col: str = "user_id",
+    ts_col: str = "ts",
+    value_col: str | None = None,
+) -> DataFrame:
+    """One row per session: ``session_start``, ``session_end``, ``plays`` and, with
+    ``value_col``, ``value_sum`` (sum of its non-NULL values, NULL if none).
+
+    Rows are aggregated per session segment inside their day bucket (no extra
+    shuffle: the segments share the bucket partitioning); segments that continue a
+    session from an earlier day take its start from a per-bucket carry table, and the
+    segments of each session are then merged. Only aggregated rows cross days.
+    """
+    marked = session_segments(df, gap_seconds, user_col, ts_col)
+    keys = [user_col, _B]
+    aggs = [F.max(ts_col).alias("_end"), F.count(F.lit(1)).alias("_plays")]
+    if value_col is not None:
+        aggs.append(F.sum(value_col).alias("_value"))
+    segments = marked.groupBy(*keys, "_segment").agg(*aggs)
+    last_start = segments.groupBy(*keys).agg(F.max("_segment").alias("_last"))
     carried = last_start.select(
         *keys,
-        F.last("_last_start", ignorenulls=True)
-        .over(w_user_buckets.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_open_start"),
+        F.last("_last", ignorenulls=True)
+        .over(Window.partitionBy(user_col).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_open"),
     )
-    out = marked.join(carried, keys, "inner").withColumn(
-        "session_start", F.coalesce(F.col("_start_in_bucket"), F.col("_open_start"))
+    resolved = segments.join(carried, keys, "inner").withColumn(
+        "session_start", F.coalesce(F.col("_segment"), F.col("_open"))
     )
-    return out.drop(b, "_prev_bucket_max", "_prev", "_is_start", "_start_in_bucket", "_open_start")
+    out = [F.max("_end").alias("session_end"), F.sum("_plays").cast("bigint").alias("plays")]
+    if value_col is not None:
+        out.append(F.sum("_value").alias("value_sum"))
+    return resolved.groupBy(user_col, "session_start").agg(*out)
 
 
 def next_row_within(
@@ -69,32 +92,24 @@ def next_row_within(
     """Pair each row with the listener's next row in ``order_cols`` order.
 
     Adds ``next_<c>`` for every column in ``carry_cols`` (NULL for the listener's last
-    row). ``order_cols`` must start with ``ts_col`` so that day buckets are ordered.
+    row). ``order_cols`` must start with ``ts_col`` so that day buckets are ordered and
+    ``ts_col`` must be among ``carry_cols``. The first row of each day bucket comes
+    from a per-bucket ``min_by`` (a map-side aggregate); it is handed to the last row
+    of the listener's previous bucket.
     """
-    b = "_bucket"
-    rows = df.withColumn(b, F.to_date(ts_col))
-    keys = [user_col, b]
+    rows = df.withColumn(_B, F.to_date(ts_col))
+    keys = [user_col, _B]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     w_in = Window.partitionBy(*keys).orderBy(*order)
-    nexts = [F.lead(c).over(w_in).alias(f"next_{c}") for c in carry_cols]
-    within = rows.select("*", F.row_number().over(w_in).alias("_pos"), *nexts)
+    within = rows.select("*", *[F.lead(c).over(w_in).alias(f"next_{c}") for c in carry_cols])
 
-    # First row of each bucket, handed to the last row of the previous bucket.
-    firsts = within.where(F.col("_pos") == 1).select(
-        *keys, *[F.col(c).alias(f"_first_{c}") for c in carry_cols]
-    )
-    w_buckets = Window.partitionBy(user_col).orderBy(b)
-    handoff = firsts.select(
-        user_col,
-        F.col(b),
-        *[F.lead(f"_first_{c}").over(w_buckets).alias(f"_hand_{c}") for c in carry_cols],
+    first = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*carry_cols), F.struct(*order_cols)).alias("_first")
     )
-    sizes = within.groupBy(*keys).agg(F.max("_pos").alias("_last_pos"))
-    handoff = handoff.join(sizes, keys, "inner")
-    out = within.join(
-        handoff.select(*keys, "_last_pos", *[f"_hand_{c}" for c in carry_cols]), keys, "inner"
+    handoff = first.select(
+        *keys, F.lead("_first").over(Window.partitionBy(user_col).orderBy(_B)).alias("_hand")
     )
-    is_last = F.col("_pos") == F.col("_last_pos")
+    out = within.join(handoff, keys, "inner").withColumn("_last", F.col(f"next_{ts_col}").isNull())
     for c in carry_cols:
-        out = out.withColumn(f"next_{c}", F.when(is_last, F.col(f"_hand_{c}")).otherwise(F.col(f"next_{c}")))
-    return out.drop(b, "_pos", "_last_pos", *[f"_hand_{c}" for c in carry_cols])
+        out = out.withColumn(f"next_{c}", F.when(F.col("_last"), F.col("_hand")[c]).otherwise(F.col(f"next_{c}")))
+    return out.drop(_B, "_hand", "_last")
