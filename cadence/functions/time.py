@@ -4,9 +4,8 @@ Play times arrive as text in the form ``yyyy-MM-dd HH:mm:ss`` and carry no time
 A value counts as a time only when it has exactly that shape *and* names a real
 calendar time (no 30 February, no hour 24, no second 60). Everything else is NULL.
 
-The result is ``TIMESTAMP_NTZ`` built with ``try_make_timestamp_ntz`` from the text's
-fields, so the parse never depends on the session time zone and never raises under
-ANSI mode. It stays a JVM expression, so it is code-generated with the rest of the
+The result is ``TIMESTAMP_NTZ`` (wall-clock time), so the parse never depends on the
+session time zone and never raises under ANSI mode. It stays a JVM expression, so it is code-generated with the rest of the
 stage and a filter on it sits right after the Parquet scan.
 """
 
@@ -28,21 +27,13 @@ def _as_col(c: Column | str) -> Column:
 
 
 def parse_play_time(text: Column | str) -> Column:
-    """Text in ``yyyy-MM-dd HH:mm:ss`` to TIMESTAMP_NTZ; NULL when absent or not a real time."""
-    t = _as_col(text)
+    """Text in ``yyyy-MM-dd HH:mm:ss`` to TIMESTAMP_NTZ; NULL when absent or not a real time.
 
-    def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).cast("int")
-
-    parsed = F.try_make_timestamp_ntz(
-        part(1, 4),
-        part(6, 2),
-        part(9, 2),
-        part(12, 2),
-        part(15, 2),
-        F.substring(t, 18, 2).cast("decimal(8,6)"),
-    )
-    return F.when(t.rlike(_PLAY_TIME_SHAPE), parsed)
+    The shape test admits exactly the form; the cast to TIMESTAMP_NTZ then rejects
+    impossible dates and times (30 February, hour 24) by yielding NULL.
+    """
+    t = _as_col(text)
+    return F.when(t.rlike(_PLAY_TIME_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def play_time_is_valid(text: Column | str) -> Column:

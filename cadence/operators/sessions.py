@@ -21,28 +21,22 @@ def _seconds(n: int) -> Column:
 
 
 def session_segments(df: DataFrame, gap_seconds: int = 1800, user_col: str = "user_id", ts_col: str = "ts") -> DataFrame:
-    """Mark session starts inside each (listener, day) bucket.
+    """Split each (listener, day) bucket into runs of plays without a longer gap.
 
-    Adds ``_bucket`` (the day) and ``_segment`` (time of the latest session start at or
-    before the row within its bucket; NULL for rows that continue a session begun on
-    an earlier day). A play starts a session when it is the listener's first or comes
-    more than ``gap_seconds`` after the previous play start; equal times share one.
-    Rows must have a non-NULL user and time.
+    Adds ``_bucket`` (the day) and ``_segment`` (time of the first play of the row's
+    run within its bucket). A run starts at the bucket's first play and at each play
+    more than ``gap_seconds`` after the previous play start; equal times share a run.
+    Rows must have a non-NULL user and time. One shuffle, by (listener, day).
     """
     rows = df.withColumn(_B, F.to_date(ts_col))
-    keys = [user_col, _B]
-    # Latest play time of the listener before each bucket: a small per-bucket table.
-    buckets = rows.groupBy(*keys).agg(F.max(ts_col).alias("_bmax"))
-    buckets = buckets.select(
-        *keys, F.lag("_bmax").over(Window.partitionBy(user_col).orderBy(_B)).alias("_prev_bucket_max")
-    )
-    w_in = Window.partitionBy(*keys).orderBy(ts_col)
-    prev = F.coalesce(F.lag(ts_col).over(w_in), F.col("_prev_bucket_max"))
-    is_start = prev.isNull() | (F.col(ts_col) > prev + _seconds(gap_seconds))
-    marked = rows.join(buckets, keys, "inner").withColumn("_is_start", is_start)
+    w_in = Window.partitionBy(user_col, _B).orderBy(ts_col)
+    prev = F.lag(ts_col).over(w_in)
+    starts = prev.isNull() | (F.col(ts_col) > prev + _seconds(gap_seconds))
+    marked = rows.withColumn("_is_start", starts)
     # Range frame (the default with an ordering), so equal times see each other.
-    marked = marked.withColumn("_segment", F.max(F.when(F.col("_is_start"), F.col(ts_col))).over(w_in))
-    return marked.drop("_prev_bucket_max", "_is_start")
+    return marked.withColumn("_segment", F.max(F.when(F.col("_is_start"), F.col(ts_col))).over(w_in)).drop(
+        "_is_start"
+    )
 
 
 def sessions(
@@ -55,31 +49,41 @@ def sessions(
     """One row per session: ``session_start``, ``session_end``, ``plays`` and, with
     ``value_col``, ``value_sum`` (sum of its non-NULL values, NULL if none).
 
-    Rows are aggregated per session segment inside their day bucket (no extra
-    shuffle: the segments share the bucket partitioning); segments that continue a
-    session from an earlier day take its start from a per-bucket carry table, and the
-    segments of each session are then merged. Only aggregated rows cross days.
+    A session starts at a listener's first play and again at each play more than
+    ``gap_seconds`` after the previous play start. Rows are split into runs inside
+    their day bucket and aggregated per run on the same partitioning, so the rows are
+    read once and shuffled once. Across days only aggregates move: a day's first run
+    continues the previous session when it starts within the gap of the listener's
+    last play before that day, and then takes that session's start.
     """
-    marked = session_segments(df, gap_seconds, user_col, ts_col)
+    gap = _seconds(gap_seconds)
     keys = [user_col, _B]
     aggs = [F.max(ts_col).alias("_end"), F.count(F.lit(1)).alias("_plays")]
     if value_col is not None:
         aggs.append(F.sum(value_col).alias("_value"))
-    segments = marked.groupBy(*keys, "_segment").agg(*aggs)
-    last_start = segments.groupBy(*keys).agg(F.max("_segment").alias("_last"))
-    carried = last_start.select(
-        *keys,
-        F.last("_last", ignorenulls=True)
-        .over(Window.partitionBy(user_col).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_open"),
+    runs = session_segments(df, gap_seconds, user_col, ts_col).groupBy(*keys, "_segment").agg(*aggs)
+
+    days = runs.groupBy(*keys).agg(
+        F.min("_segment").alias("_first"), F.max("_segment").alias("_last"), F.max("_end").alias("_day_end")
+    )
+    w_days = Window.partitionBy(user_col).orderBy(_B)
+    prev_end = F.lag("_day_end").over(w_days)
+    days = days.withColumn("_continues", prev_end.isNotNull() & (F.col("_first") <= prev_end + gap))
+    # Latest true session start of each day (none when the day only continues a session).
+    days = days.withColumn(
+        "_day_start", F.when(F.col("_continues") & (F.col("_last") == F.col("_first")), None).otherwise(F.col("_last"))
+    )
+    days = days.withColumn(
+        "_open", F.last("_day_start", ignorenulls=True).over(w_days.rowsBetween(Window.unboundedPreceding, -1))
     )
-    resolved = segments.join(carried, keys, "inner").withColumn(
-        "session_start", F.coalesce(F.col("_segment"), F.col("_open"))
+    resolved = runs.join(days.select(*keys, "_first", "_continues", "_open"), keys, "inner")
+    start = F.when(F.col("_continues") & (F.col("_segment") == F.col("_first")), F.col("_open")).otherwise(
+        F.col("_segment")
     )
     out = [F.max("_end").alias("session_end"), F.sum("_plays").cast("bigint").alias("plays")]
     if value_col is not None:
         out.append(F.sum("_value").alias("value_sum"))
-    return resolved.groupBy(user_col, "session_start").agg(*out)
+    return resolved.groupBy(user_col, start.alias("session_start")).agg(*out)
 
 
 def next_row_within(
