@@ -43,5 +43,5 @@ def test_top_k_without_full_sort(spark, data_dir):
 
 
 def test_catalog_join_is_broadcast(spark, data_dir):
-    plan = _plan(jobs.enriched_plays(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(jobs.enriched_log(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan
