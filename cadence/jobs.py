@@ -224,20 +224,20 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw files and quality ---------------------------------------------------
 
 
-def _load_play_files(spark: SparkSession, tables_dir: str) -> str:
-    work = job_dir(spark, "play_files", tables_dir)
+def _load_play_files(spark: SparkSession, tables_dir: str, job: str) -> str:
+    work = job_dir(spark, job, tables_dir)
     play_lines.load_play_files(play_lines_table(spark, tables_dir), f"{work}/accepted", f"{work}/quarantine")
     return work
 
 
 def scan_play_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted plays of the raw files, loaded as a table (rejects go to a quarantine)."""
-    return spark.read.parquet(f"{_load_play_files(spark, tables_dir)}/accepted")
+    return spark.read.parquet(f"{_load_play_files(spark, tables_dir, 'scan_play_files')}/accepted")
 
 
 def quarantine_play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected raw lines with their reason, loaded as their own table."""
-    return spark.read.parquet(f"{_load_play_files(spark, tables_dir)}/quarantine")
+    return spark.read.parquet(f"{_load_play_files(spark, tables_dir, 'quarantine_play_lines')}/quarantine")
 
 
 def validate_plays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,9 @@ broadcast after a size check, against an edge table that stays in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.operators.joins import BROADCAST_MAX_ROWS
 from cadence.operators.ranking import top_n_per_group
 from cadence.operators.sessions import next_row_within
 from cadence.plans.common import SQL_WITH_PLAYS, valid_time_plays
@@ -71,33 +70,35 @@ def song_transition_rank(
     transitions: DataFrame,
     work_dir: str,
     damping: float = 0.85,
-    tol: float = 1e-6,
-    max_iter: int = 500,
+    tol: float = 1e-7,
+    max_iter: int = 1000,
+    steps_per_job: int = 10,
 ) -> DataFrame:
     """Stationary score of the weighted transition graph (PageRank with damping).
 
     score(v) = (1-d)/N + d * (sum over u->v of score(u) w(u,v)/out(u) + dangling/N),
     where dangling is the total score of nodes without out-edges.
 
-    Power iteration on DataFrames: each step joins the broadcast score vector to the
-    edges (which stay where they are) and sums contributions per target. Each step is
-    one Spark job that writes its scores to one of two tables under ``work_dir``
-    (shared storage), which cuts the lineage, while ``observe`` collects the next
-    dangling mass and the largest relative change in the same pass. Iteration stops
-    when no score changes by more than ``tol`` relative; the remaining error is then
-    below ``tol * d / (1 - d)``.
+    Power iteration on DataFrames over an equivalent graph with one extra sink node:
+    every node without out-edges sends d x its score to the sink, and the sink sends
+    its whole score back spread evenly over the N songs. At the fixed point the sink
+    holds d x dangling, so the songs' scores are exactly those above, and each step is
+    just "join scores to edges, sum per target, add (1-d)/N": it reads the previous
+    scores once and needs no global total. ``steps_per_job`` steps are planned
+    together and written to shared storage (which cuts the lineage); iteration stops
+    when no score changed by more than ``tol`` relative over the last batch of steps.
     """
     w_src = Window.partitionBy("from_song")
-    edges = cut_lineage(
-        transitions.select(
-            F.col("from_song").alias("src"),
-            F.col("to_song").alias("dst"),
-            (F.col("transitions") / F.sum("transitions").over(w_src)).alias("p"),
-        ),
-        spark,
+    real = transitions.select(
+        F.col("from_song").alias("src"),
+        F.lit(False).alias("src_sink"),
+        F.col("to_song").alias("dst"),
+        F.lit(False).alias("dst_sink"),
+        (F.lit(damping) * F.col("transitions") / F.sum("transitions").over(w_src)).alias("w"),
     )
-    sources = edges.select(F.col("src").alias("song_id")).distinct().withColumn("_out", F.lit(True))
-    targets = edges.select(F.col("dst").alias("song_id")).distinct()
+    real = cut_lineage(real, spark)
+    sources = real.select(F.col("src").alias("song_id")).distinct().withColumn("_out", F.lit(True))
+    targets = real.select(F.col("dst").alias("song_id")).distinct()
     nodes = cut_lineage(
         sources.join(targets, "song_id", "full").select("song_id", F.coalesce("_out", F.lit(False)).alias("_out")),
         spark,
@@ -105,34 +106,45 @@ def song_transition_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select("song_id", F.lit(0.0).alias("score"))
-    scores = nodes.select("song_id", "_out", F.lit(1.0 / n).alias("score"))
-    dangling = scores.where(~F.col("_out")).agg(F.sum("score")).first()[0] or 0.0
-
-    for step in range(max_iter):
-        s_b = scores.select(F.col("song_id").alias("src"), F.col("score").alias("s"))
-        if n <= BROADCAST_MAX_ROWS:
-            s_b = F.broadcast(s_b)
-        contrib = edges.join(s_b, "src").groupBy(F.col("dst").alias("song_id")).agg(
-            F.sum(F.col("s") * F.col("p")).alias("c")
-        )
-        base = F.lit((1 - damping) / n + damping * dangling / n)
-        new = scores.join(contrib, "song_id", "left").select(
-            "song_id",
-            "_out",
-            (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
+    to_sink = nodes.where(~F.col("_out")).select(
+        F.col("song_id").alias("src"), F.lit(False).alias("src_sink"), F.lit("").alias("dst"),
+        F.lit(True).alias("dst_sink"), F.lit(damping).alias("w"),
+    )
+    from_sink = nodes.select(
+        F.lit("").alias("src"), F.lit(True).alias("src_sink"), F.col("song_id").alias("dst"),
+        F.lit(False).alias("dst_sink"), F.lit(1.0 / n).alias("w"),
+    )
+    edges = cut_lineage(real.unionByName(to_sink).unionByName(from_sink), spark)
+    teleport = (1 - damping) / n
+
+    def step(scores: DataFrame) -> DataFrame:
+        joined = edges.join(scores, (edges["src"] == scores["node"]) & (edges["src_sink"] == scores["sink"]))
+        summed = joined.groupBy("dst", "dst_sink").agg(F.sum(F.col("score") * F.col("w")).alias("c"))
+        return summed.select(
+            F.col("dst").alias("node"),
+            F.col("dst_sink").alias("sink"),
+            (F.col("c") + F.when(F.col("dst_sink"), F.lit(0.0)).otherwise(F.lit(teleport))).alias("score"),
         )
-        metrics = Observation(f"pagerank_{step}")
-        observed = new.observe(
-            metrics,
-            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_old")).alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+
+    scores = nodes.select(F.col("song_id").alias("node"), F.lit(False).alias("sink"), F.lit(1.0 / n).alias("score"))
+    done = 0
+    batch = 0
+    while done < max_iter:
+        nxt = scores
+        for _ in range(min(steps_per_job, max_iter - done)):
+            nxt = step(nxt)
+        done += min(steps_per_job, max_iter - done)
+        path = f"{work_dir}/scores_{batch % 2}"
+        nxt.write.mode("overwrite").parquet(path)
+        nxt = spark.read.parquet(path)
+        change = (
+            nxt.where(~F.col("sink"))
+            .join(scores.where(~F.col("sink")).select("node", F.col("score").alias("_old")), "node")
+            .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_old")))
+            .first()[0]
         )
-        path = f"{work_dir}/scores_{step % 2}"
-        observed.drop("_old").write.mode("overwrite").parquet(path)
-        got = metrics.get
-        dangling = got["dangling"]
-        scores = spark.read.parquet(path)
-        if got["change"] < tol:
+        scores = nxt
+        batch += 1
+        if change is not None and change < tol:
             break
-    return scores.select("song_id", "score")
+    return scores.where(~F.col("sink")).select(F.col("node").alias("song_id"), "score")
