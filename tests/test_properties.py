@@ -191,3 +191,28 @@ def test_genre_forecast_shape(spark, data_dir):
         dates = sorted(r.forecast_date for r in rows)
         assert len(dates) == 7 and (dates[-1] - dates[0]).days == 6
         assert all(r.plays_forecast >= 0 for r in rows)
+
+
+def test_collaborative_recommendations_match_brute_force(spark, data_dir):
+    tables = _tables(data_dir, "sf0.001")
+    plays, songs = jobs.plays_table(spark, tables), jobs.songs_table(spark, tables)
+    model, ratings, items = ml.fit_play_count_model(spark, plays, songs)
+    recs = ml.recommend_unheard(model, ratings, items, k=10, margin=2)
+    got: dict = {}
+    for r in recs.collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.song_id, r.score))
+    uf = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    itf = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    sid = {r.sid: r.song_id for r in items.collect()}
+    uid = {r.uid: r.user_id for r in ratings.select("uid", "user_id").distinct().collect()}
+    heard: dict = {}
+    for r in ratings.select("uid", "sid").collect():
+        heard.setdefault(r.uid, set()).add(r.sid)
+    for u, vec in uf.items():
+        scores = sorted(((-float(np.dot(vec, f)), sid[i]) for i, f in itf.items() if i not in heard.get(u, set())))
+        want = [s for _, s in scores[:10]]
+        mine = [s for _, s, _ in sorted(got.get(uid[u], []))]
+        # Scores are float32 products: allow swaps only between near-equal scores.
+        if mine != want:
+            best = {s: -sc for sc, s in scores}
+            assert sorted(best[s] for s in mine) == pytest.approx(sorted(best[s] for s in want), rel=1e-5)
