@@ -216,3 +216,24 @@ def test_collaborative_recommendations_match_brute_force(spark, data_dir):
         if mine != want:
             best = {s: -sc for sc, s in scores}
             assert sorted(best[s] for s in mine) == pytest.approx(sorted(best[s] for s in want), rel=1e-5)
+
+
+def test_song_embeddings_place_consecutive_songs_closer(spark, data_dir):
+    tables = _tables(data_dir, "sf0.01")
+    vectors = {r.song_id: np.array(r.vector) for r in jobs.song_embeddings(spark, tables).collect()}
+    pairs = (
+        graph.song_transitions(jobs.plays_table(spark, tables))
+        .where(F.col("from_song") != F.col("to_song"))
+        .orderBy(F.desc("transitions"), "from_song", "to_song")
+        .limit(200)
+        .collect()
+    )
+
+    def cosine(a, b):
+        return float(np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b)))
+
+    near = [cosine(vectors[p.from_song], vectors[p.to_song]) for p in pairs]
+    ids = sorted(vectors)
+    rng = np.random.default_rng(0)
+    far = [cosine(vectors[ids[i]], vectors[ids[j]]) for i, j in rng.integers(0, len(ids), size=(500, 2)) if i != j]
+    assert np.mean(near) > np.mean(far) + 0.1
