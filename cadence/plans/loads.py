@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.functions.time import parse_play_time
+from cadence.functions.time import ntz_literal, parse_play_time
 from cadence.sources.sinks import replace_partitions, write_parquet
 from cadence.sources.tables import PLAYS_SCHEMA
 
@@ -67,7 +67,7 @@ def daily_plays_load(spark: SparkSession, plays: DataFrame, table_dir: str, relo
 # ---------------------------------------------------------------------------
 
 _STATE_COLUMNS = ["song_id", "play_count", "duration_sum", "duration_count"]
-_LEDGER_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("rows", T.LongType())])
+_LEDGER_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType())])
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("song_id", T.StringType()),
@@ -110,8 +110,7 @@ def update_song_stats(spark: SparkSession, plays: DataFrame, work_dir: str) -> d
     """
     ledger = _merged_dates(spark, work_dir)
     last = ledger.agg(F.max("batch_date")).first()[0]
-    arrival = plays.withColumn("_day", F.to_date("received_at"))
-    pending = arrival.select("_day").distinct()
+    pending = plays.select(F.to_date("received_at").alias("_day")).distinct()
     if last is not None:
         pending = pending.where(F.col("_day") > F.lit(last))
     days = sorted(r[0] for r in pending.collect() if r[0] is not None)
@@ -120,11 +119,14 @@ def update_song_stats(spark: SparkSession, plays: DataFrame, work_dir: str) -> d
             state = spark.createDataFrame([], _STATE_SCHEMA)
         else:
             state = spark.read.parquet(f"{work_dir}/state/{last.isoformat()}")
-        batch = arrival.where(F.col("_day") == F.lit(day))
-        merged = merge_song_stats(state, batch)
-        merged.write.mode("overwrite").parquet(f"{work_dir}/state/{day.isoformat()}")
-        rows = spark.read.parquet(f"{work_dir}/state/{day.isoformat()}").agg(F.sum("play_count")).first()[0] or 0
-        spark.createDataFrame([(day, int(rows))], _LEDGER_SCHEMA).write.mode("append").parquet(f"{work_dir}/ledger")
+        # A range on the arrival time itself reaches the Parquet scan, so a log stored
+        # in arrival order is read one day at a time.
+        start = dt.datetime.combine(day, dt.time())
+        batch = plays.where(
+            (F.col("received_at") >= ntz_literal(start)) & (F.col("received_at") < ntz_literal(start + dt.timedelta(days=1)))
+        )
+        merge_song_stats(state, batch).write.mode("overwrite").parquet(f"{work_dir}/state/{day.isoformat()}")
+        spark.createDataFrame([(day,)], _LEDGER_SCHEMA).write.mode("append").parquet(f"{work_dir}/ledger")
         last = day
     return last
 
