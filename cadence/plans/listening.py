@@ -20,7 +20,7 @@ from cadence.functions.time import ntz_literal, parse_play_time
 from cadence.operators.distinct import hybrid_distinct_count
 from cadence.operators.joins import with_scalar_row
 from cadence.operators.quantiles import value_at_rank
-from cadence.operators.ranking import rows_at_group_max, top_k, top_n_per_group
+from cadence.operators.ranking import top_k, top_n_per_group
 from cadence.plans.common import SQL_WITH, SQL_WITH_PLAYS, non_negative_seconds, valid_time_plays
 
 AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0)
