@@ -225,39 +225,86 @@ _SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 PLAY_KEY = ["user_id", "song_id", "timestamp", "duration_sec"]
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
+def _first_arrival_row(first: pd.Series) -> pd.DataFrame:
+    duration = first["duration_sec"]
+    return pd.DataFrame(
+        {
+            "user_id": [first["user_id"]],
+            "song_id": [first["song_id"]],
+            "timestamp": [first["timestamp"]],
+            "duration_sec": pd.array([None if pd.isna(duration) else int(duration)], dtype="Int32"),
+            "received_at": [first["received_at"]],
+        }
+    )
+
+
+def _first_of(batches: Iterator[pd.DataFrame]) -> pd.Series | None:
     first = None
     for pdf in batches:
         row = pdf.loc[pdf["received_at"].idxmin()]
         if first is None or row["received_at"] < first["received_at"]:
             first = row
+    return first
+
+
+def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = _first_of(batches)
     if first is not None:
         state.update((True,))
-        duration = first["duration_sec"]
-        yield pd.DataFrame(
-            {
-                "user_id": [first["user_id"]],
-                "song_id": [first["song_id"]],
-                "timestamp": [first["timestamp"]],
-                "duration_sec": pd.array([None if pd.isna(duration) else int(duration)], dtype="Int32"),
-                "received_at": [first["received_at"]],
-            }
-        )
+        yield _first_arrival_row(first)
+
+
+def _first_arrival_within(retention_ms: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        first = _first_of(batches)
+        if first is not None:
+            state.update((True,))
+            state.setTimeoutTimestamp(max(int(first["_arrival_ms"]) + retention_ms, state.getCurrentWatermarkMs() + 1))
+            yield _first_arrival_row(first)
+
+    return run
 
 
-def dedupe_stream(stream: DataFrame) -> DataFrame:
+def dedupe_stream(stream: DataFrame, retention_hours: float | None = None) -> DataFrame:
     """Each play's first arrival (plays equal in user, song, time text and duration,
-    NULL equal to NULL). A key's state records only that it was seen."""
-    return stream.groupBy(*PLAY_KEY).applyInPandasWithState(
-        _first_arrival,
+    NULL equal to NULL). A key's state records only that it was seen.
+
+    Without ``retention_hours`` every seen play is remembered, which is exact for any
+    resend delay. With it, a play's state is dropped once arrivals have moved
+    ``retention_hours`` past its first arrival (a watermark on arrival time), which
+    bounds the state by the arrival rate; a resend later than that passes again.
+    """
+    if retention_hours is None:
+        return stream.groupBy(*PLAY_KEY).applyInPandasWithState(
+            _first_arrival,
+            outputStructType=PLAYS_SCHEMA,
+            stateStructType=_SEEN_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    arrival = F.col("received_at").cast("timestamp")
+    rows = (
+        stream.withColumn("_arrival", arrival)
+        .withWatermark("_arrival", "0 seconds")
+        .withColumn("_arrival_ms", F.unix_millis("_arrival"))
+    )
+    return rows.groupBy(*PLAY_KEY).applyInPandasWithState(
+        _first_arrival_within(int(retention_hours * 3_600_000)),
         outputStructType=PLAYS_SCHEMA,
         stateStructType=_SEEN_STATE,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
 
 
