@@ -80,7 +80,7 @@ def report_run(
     # The six analyses are independent jobs; submitting them together lets the
     # scheduler overlap them instead of leaving executors idle between jobs.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        done = [pool.submit(lambda name=name: write_json(build(), path[name])) for name, build in results.items()]
+        done = [pool.submit(write_json, build(), path[name]) for name, build in results.items()]
         for f in done:
             f.result()
 
