@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.keys import md5_draw, md5_text_key
-from cadence.operators.joins import broadcast_if_small, with_scalar_row
+from cadence.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, with_scalar_row
 from cadence.operators.ranking import top_n_per_group
 from cadence.plans.common import SQL_WITH
 
@@ -66,7 +66,9 @@ def mood_recommendations(
     chunks = pool.groupBy(F.pmod(F.xxhash64("song_id"), F.lit(n_chunks)).alias("_chunk")).agg(
         F.collect_list(F.struct("song_id", "title", "artist")).alias("_songs")
     )
-    pool_ids = broadcast_if_small(pool.select("song_id").distinct())
+    pool_ids = pool.select("song_id").distinct()
+    if n_pool <= BROADCAST_MAX_ROWS:
+        pool_ids = F.broadcast(pool_ids)
     heard = (
         plays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
         .select("user_id", "song_id")
