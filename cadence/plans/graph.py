@@ -114,19 +114,27 @@ def song_transition_rank(
         F.lit("").alias("src"), F.lit(True).alias("src_sink"), F.col("song_id").alias("dst"),
         F.lit(False).alias("dst_sink"), F.lit(1.0 / n).alias("w"),
     )
-    edges = cut_lineage(real.unionByName(to_sink).unionByName(from_sink), spark)
+    # Edges are hash-partitioned on their source once; each step's scores come out of
+    # an aggregate partitioned the same way, so the join needs no shuffle and a step
+    # costs one exchange (the sum per target).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = cut_lineage(
+        real.unionByName(to_sink).unionByName(from_sink).repartition(parts, "src", "src_sink"), spark
+    )
     teleport = (1 - damping) / n
 
     def step(scores: DataFrame) -> DataFrame:
-        joined = edges.join(scores, (edges["src"] == scores["node"]) & (edges["src_sink"] == scores["sink"]))
-        summed = joined.groupBy("dst", "dst_sink").agg(F.sum(F.col("score") * F.col("w")).alias("c"))
+        joined = edges.join(scores, ["src", "src_sink"])
+        summed = joined.groupBy(F.col("dst").alias("src"), F.col("dst_sink").alias("src_sink")).agg(
+            F.sum(F.col("score") * F.col("w")).alias("c")
+        )
         return summed.select(
-            F.col("dst").alias("node"),
-            F.col("dst_sink").alias("sink"),
-            (F.col("c") + F.when(F.col("dst_sink"), F.lit(0.0)).otherwise(F.lit(teleport))).alias("score"),
+            "src",
+            "src_sink",
+            (F.col("c") + F.when(F.col("src_sink"), F.lit(0.0)).otherwise(F.lit(teleport))).alias("score"),
         )
 
-    scores = nodes.select(F.col("song_id").alias("node"), F.lit(False).alias("sink"), F.lit(1.0 / n).alias("score"))
+    scores = nodes.select(F.col("song_id").alias("src"), F.lit(False).alias("src_sink"), F.lit(1.0 / n).alias("score"))
     done = 0
     batch = 0
     while done < max_iter:
@@ -138,8 +146,8 @@ def song_transition_rank(
         nxt.write.mode("overwrite").parquet(path)
         nxt = spark.read.parquet(path)
         change = (
-            nxt.where(~F.col("sink"))
-            .join(scores.where(~F.col("sink")).select("node", F.col("score").alias("_old")), "node")
+            nxt.where(~F.col("src_sink"))
+            .join(scores.where(~F.col("src_sink")).select("src", F.col("score").alias("_old")), "src")
             .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_old")))
             .first()[0]
         )
@@ -147,4 +155,4 @@ def song_transition_rank(
         batch += 1
         if change is not None and change < tol:
             break
-    return scores.where(~F.col("sink")).select(F.col("node").alias("song_id"), "score")
+    return scores.where(~F.col("src_sink")).select(F.col("src").alias("song_id"), "score")
