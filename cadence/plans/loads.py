@@ -33,11 +33,12 @@ def with_play_date(plays: DataFrame) -> DataFrame:
 def load_plays_by_date(plays: DataFrame, table_dir: str) -> None:
     """Write the whole log into ``table_dir`` partitioned by ``play_date``.
 
-    Rows whose time is unreadable go to the NULL-date partition. Rows are clustered by
-    date before the write, so each task writes few partitions.
+    Rows whose time is unreadable go to the NULL-date partition. There is no shuffle
+    before the write: a day of plays can be far larger than one task should handle,
+    and the log is stored in arrival order, so each scan split already covers only a
+    few play dates and writes one file into each of them.
     """
-    dated = with_play_date(plays)
-    write_parquet(dated.repartition("play_date"), table_dir, partition_by=["play_date"])
+    write_parquet(with_play_date(plays), table_dir, partition_by=["play_date"])
 
 
 def reload_play_date(plays: DataFrame, table_dir: str, day: dt.date | None) -> None:
