@@ -20,6 +20,7 @@ from cadence.functions.keys import md5_draw, md5_text_key
 from cadence.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, with_scalar_row
 from cadence.operators.ranking import top_n_per_group
 from cadence.plans.common import SQL_WITH
+from cadence.sources.storage import cut_lineage
 
 # Songs per candidate chunk: one chunk is one row holding an array of songs.
 POOL_CHUNK_SONGS = 4096
@@ -157,7 +158,10 @@ def taste_weights(
     reaches each listener row through a one-row broadcast; the listener's total is a
     window over its own cells, which are already grouped by listener.
     """
+    # The (listener, genre, mood) counts feed both favourite lists; they are far
+    # smaller than the log, so they are checkpointed once instead of counted twice.
     gm = enriched.where(F.col("user_id").isNotNull()).groupBy("user_id", "genre", "mood").agg(_count("n"))
+    gm = cut_lineage(gm, enriched.sparkSession)
     users = _favourites(gm, "genre", favourites).join(_favourites(gm, "mood", favourites), "user_id")
     cells = (
         songs.where(F.col("genre").isNotNull() & F.col("mood").isNotNull())
