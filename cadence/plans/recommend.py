@@ -60,7 +60,9 @@ def mood_recommendations(
     songs first, so it is bounded by the pool, and no (listener, song) pair table is
     ever shuffled.
     """
-    cohort = dominant_label_users(enriched, "mood", from_mood)
+    # The cohort (one row per listener in it) feeds two branches; checkpointing it
+    # keeps the enriched log from being read and aggregated twice.
+    cohort = cut_lineage(dominant_label_users(enriched, "mood", from_mood), enriched.sparkSession)
     pool = songs.where(F.col("mood") == to_mood).select("song_id", "title", "artist").distinct()
     n_pool = pool.count()
     n_chunks = max(1, math.ceil(n_pool / POOL_CHUNK_SONGS))
