@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.sources.storage import cut_lineage
+
 
 
 def hybrid_distinct_count(
@@ -32,9 +34,11 @@ def hybrid_distinct_count(
     columns computed in the same pass (e.g. an exact row count).
     """
     keys = list(group_cols)
-    sketch = df.groupBy(*keys).agg(
-        F.approx_count_distinct(value_col, rsd).alias("_est"),
-        *extra_aggs,
+    # One row per group, used twice below: materialise it so the input is read once
+    # for the sketches.
+    sketch = cut_lineage(
+        df.groupBy(*keys).agg(F.approx_count_distinct(value_col, rsd).alias("_est"), *extra_aggs),
+        df.sparkSession,
     )
     # The small groups are few rows (one per group); adaptive execution broadcasts
     # them at run time when they are small enough.

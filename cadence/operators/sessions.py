@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.sources.storage import cut_lineage
+
 _B = "_bucket"
 
 
@@ -62,6 +64,9 @@ def sessions(
     if value_col is not None:
         aggs.append(F.sum(value_col).alias("_value"))
     runs = session_segments(df, gap_seconds, user_col, ts_col).groupBy(*keys, "_segment").agg(*aggs)
+    # The runs (about one row per session) feed both the per-day table and the final
+    # merge; materialising them keeps the rows from being read and shuffled twice.
+    runs = cut_lineage(runs, df.sparkSession)
 
     days = runs.groupBy(*keys).agg(
         F.min("_segment").alias("_first"), F.max("_segment").alias("_last"), F.max("_end").alias("_day_end")

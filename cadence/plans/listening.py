@@ -22,6 +22,7 @@ from cadence.operators.joins import with_scalar_row
 from cadence.operators.quantiles import value_at_rank
 from cadence.operators.ranking import top_k, top_n_per_group
 from cadence.plans.common import SQL_WITH, SQL_WITH_PLAYS, non_negative_seconds, valid_time_plays
+from cadence.sources.storage import cut_lineage
 
 AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0)
 
@@ -396,7 +397,7 @@ def heavy_hitter_songs(plays: DataFrame, share: float = 0.01) -> DataFrame:
     one row per song it saw, bounded by the catalog, however large the log is.
     """
     rows = plays.where(F.col("song_id").isNotNull()).select("song_id")
-    counts = rows.groupBy("song_id").agg(_count("n"))
+    counts = cut_lineage(rows.groupBy("song_id").agg(_count("n")), plays.sparkSession)
     total = counts.agg(F.sum("n").alias("_total"))
     shares = with_scalar_row(counts, total).select(
         "song_id", (F.col("n") / F.col("_total")).alias("share_est")

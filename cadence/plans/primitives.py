@@ -20,6 +20,7 @@ from cadence.operators.joins import broadcast_if_small, with_scalar_row
 from cadence.operators.ranking import rows_at_group_max, top_n_per_group
 from cadence.plans.common import SQL_WITH, SQL_WITH_PLAYS
 from cadence.plans.recommend import dominant_label_users
+from cadence.sources.storage import cut_lineage
 
 AS_OF = dt.datetime(2026, 3, 31)
 
@@ -105,9 +106,11 @@ SELECT * FROM plays WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id
 
 def join_aggregates(enriched: DataFrame) -> DataFrame:
     """Each listener's top-genre play count joined to their total catalogued plays."""
-    counts = enriched.where(F.col("user_id").isNotNull()).groupBy("user_id", "genre").agg(_count("n"))
+    counts = cut_lineage(
+        enriched.where(F.col("user_id").isNotNull()).groupBy("user_id", "genre").agg(_count("n")), enriched.sparkSession
+    )
     top = counts.groupBy("user_id").agg(F.max("n").alias("top_plays"))
-    totals = enriched.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(_count("total_plays"))
+    totals = counts.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("total_plays"))
     return top.join(totals, "user_id").select("user_id", "top_plays", "total_plays")
 
 
