@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadence.operators.ranking import top_n_per_group
 from cadence.operators.sessions import next_row_within
 from cadence.plans.common import SQL_WITH_PLAYS, valid_time_plays
-from cadence.sources.storage import cut_lineage
+from cadence.sources.storage import checkpoint_partitioned, cut_lineage
 
 
 def song_transitions(plays: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
@@ -118,7 +118,7 @@ def song_transition_rank(
     # an aggregate partitioned the same way, so the join needs no shuffle and a step
     # costs one exchange (the sum per target).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = cut_lineage(
+    edges = checkpoint_partitioned(
         real.unionByName(to_sink).unionByName(from_sink).repartition(parts, "src", "src_sink"), spark
     )
     teleport = (1 - damping) / n

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,27 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Reliable checkpoint into the shared folder, for long iterative plans."""
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    The plan is computed once, the result survives the loss of any executor, and the
+    returned frame's lineage starts at the written files, so later steps neither
+    recompute nor grow the plan. Each call writes a new folder of its own.
+    """
+    path = f"{shared_dir(spark)}/cadence/_lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def checkpoint_partitioned(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Reliable checkpoint into the shared folder that keeps ``df``'s partitioning.
+
+    For a table joined many times on the key it is partitioned by: later joins on
+    that key need no shuffle of it. The frame is persisted while it is written, so
+    its plan runs once.
+    """
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/cadence/_rdd_checkpoints")
-    return df.checkpoint(eager=True)
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/cadence/_checkpoints")
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
