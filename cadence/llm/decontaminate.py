@@ -2,10 +2,11 @@
 
 The items are indexed by word. Every passage of every document is a query to that index:
 items are scored by BM25, and those that reach a share of the score that their own text
-would get are candidates. Bounds keep the work small. A passage whose words can't reach
-any item's threshold even if each scored its highest is dropped at once; for the others,
-the index is read in order of items, and blocks of items whose highest scores can't reach
-it are skipped. Candidates are then verified: both the question and the answer of an item
+would get are candidates. Bounds keep the work small. Of each item, the words with the
+least weight can't lift a passage over half of its threshold; passages that don't get the
+other half from the item's remaining words are dropped by one pass of array arithmetic.
+For the others, the index is read by blocks of items, and blocks whose highest scores
+can't reach a threshold are skipped. Candidates are then verified: both the question and the answer of an item
 (its last sentence) must appear in the passage as sequences of words.
 """
 
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import split_words, text_slices
+from cadence.llm.frames import ragged, split_words, text_slices
 
 BLOCK_ITEMS = 64
 # Items indexed at once; a larger benchmark takes several passes over the documents.
@@ -72,8 +73,40 @@ class Index:
             self.postings.append({k: (max(v.values()), v) for k, v in blocks.items()})
         self.least = share * own
         self.own = own
-        self.highest = np.array([max(h for h, _ in p.values()) for p in self.postings] + [0.0])  # last: words of no item
-        self.lowest = float(self.least.min()) if len(own) else np.inf
+        # Essential words of each item, as (word, item, impact) by word, and what they must add up to.
+        essential, self.least_essential = [], self.least.copy()
+        impacts: list[list[tuple[float, int]]] = [[] for _ in texts]
+        for term, blocks in enumerate(self.postings):
+            for _, held in blocks.values():
+                for item, impact in held.items():
+                    impacts[item].append((impact, term))
+        for item, held in enumerate(impacts):
+            for impact, term in sorted(held):
+                if self.least_essential[item] - impact >= self.least[item] / 2:
+                    self.least_essential[item] -= impact
+                else:
+                    essential.append((term, item, impact))
+        essential.sort()
+        self.essential_item = np.array([i for _, i, _ in essential], np.int64)
+        self.essential_impact = np.array([x for _, _, x in essential])
+        self.essential_count = np.bincount([t for t, _, _ in essential], minlength=len(self.postings) + 1)
+        self.essential_first = np.cumsum(self.essential_count) - self.essential_count
+
+    def promising(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Of half passages numbered by ``places``, those that start a passage (two halves in a
+        row) in which some item's essential words may add up to enough."""
+        counts = self.essential_count[terms]
+        rows = ragged(self.essential_first[terms], counts)
+        width = max(len(self.items), 1)
+        keys, inverse = np.unique(np.repeat(places, counts) * width + self.essential_item[rows], return_inverse=True)
+        sums = np.bincount(inverse, self.essential_impact[rows], minlength=len(keys))
+        found = []
+        for step in (width, -width):  # with the half after it, and with the one before it
+            other = np.minimum(np.searchsorted(keys, keys + step), max(len(keys) - 1, 0))
+            both = sums + np.where(keys[other] == keys + step, sums[other], 0.0)
+            enough = both >= self.least_essential[keys % width] - 1e-9
+            found.append(keys[enough] // width - (step < 0))
+        return np.unique(np.concatenate(found))
 
     def search(self, terms: list[int]) -> list[tuple[int, float]]:
         """(item number, score) of the items that reach their threshold for these words."""
@@ -106,24 +139,24 @@ def leaks_in(texts: pa.Array, index: Index, overlap: float) -> list[dict[int, tu
     plain = [MARKS.sub("", w.lower()) for w in words]
     terms = np.fromiter((index.numbers.get(w, -1) for w in plain), np.int64, len(plain))[numbers]
     empty = np.fromiter((not w for w in plain), bool, len(plain))[numbers]
-    bounds = np.concatenate([[0.0], np.cumsum(index.highest[terms])])
-    step = 2 * index.longest
-    found: list[dict[int, tuple[float, float, float]]] = []
-    for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-        leaks: dict[int, tuple[float, float, float]] = {}
-        # Passages overlap by half, so an item lies whole in one of them.
-        firsts = np.arange(start, max(end - step // 2, start + 1), step - step // 2)
-        lasts = np.minimum(firsts + step, end)
-        for first, last in zip(firsts, lasts):
-            if bounds[last] - bounds[first] < index.lowest - 1e-9:
-                continue
-            present = [t for t in dict.fromkeys(terms[first:last].tolist()) if t >= 0]
-            for item, score in index.search(present):
-                passage = [plain[n] for n, e in zip(numbers[first:last].tolist(), empty[first:last].tolist()) if not e]
-                shares = [len(part & runs(passage, len(next(iter(part))))) / len(part) for part in index.parts[item]]
-                if min(shares) >= overlap:
-                    leaks[item] = max(leaks.get(item, (0.0, 0.0, 0.0)), (score / index.own[item], *shares))
-        found.append(leaks)
+    half = index.longest
+    # Passages of two halves overlap by one, so an item lies whole in one of them. Between
+    # texts, one number is left free.
+    sizes = np.diff(starts)
+    halves = -(-sizes // half) + 1
+    first_half = np.cumsum(halves) - halves
+    places = np.repeat(first_half, sizes) + ragged(np.zeros(len(sizes), np.int64), sizes) // half
+    found: list[dict[int, tuple[float, float, float]]] = [{} for _ in sizes]
+    for place in index.promising(terms, places).tolist():
+        text = int(np.searchsorted(first_half, max(place, 0), "right")) - 1
+        first = max(starts[text] + (place - first_half[text]) * half, starts[text])
+        last = min(first + 2 * half, starts[text + 1])
+        present = [t for t in dict.fromkeys(terms[first:last].tolist()) if t >= 0]
+        for item, score in index.search(present):
+            passage = [plain[n] for n, e in zip(numbers[first:last].tolist(), empty[first:last].tolist()) if not e]
+            shares = [len(part & runs(passage, len(next(iter(part))))) / len(part) for part in index.parts[item]]
+            if min(shares) >= overlap:
+                found[text][item] = max(found[text].get(item, (0.0, 0.0, 0.0)), (score / index.own[item], *shares))
     return found
 
 
