@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from cadence.llm.frames import ragged, split_words
 
 # Distinct words whose ids a worker remembers between batches.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 # Words encoded in one call.
 JOINED_WORDS = 500
 # Marks that, after a letter, always start a piece of their own.
