@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PLAY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Shape of a play time: four-digit year, two-digit month, day, hour, minute and second.
-_PLAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+_PLAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -36,6 +36,15 @@ def parse_play_time(text: Column | str) -> Column:
     return F.when(t.rlike(_PLAY_TIME_SHAPE), t.try_cast("timestamp_ntz"))
 
 
+def text_since(text: Column | str, value: dt.datetime) -> Column:
+    """A test on the raw text that every real time from ``value`` on passes.
+
+    Times of this form sort as text, so the test reaches the Parquet scan and skips row
+    groups; a test on the parsed time must follow.
+    """
+    return _as_col(text) >= F.lit(value.strftime("%Y-%m-%d %H:%M:%S"))
+
+
 def play_time_is_valid(text: Column | str) -> Column:
     """True when the text reads as a real play time, False otherwise (never NULL)."""
     return parse_play_time(text).isNotNull()

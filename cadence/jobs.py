@@ -9,9 +9,12 @@ streams) write under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.time import text_since
 from cadence.operators.joins import enrich
 from cadence.plans import (
     activity,
@@ -52,6 +55,19 @@ def enriched_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
 
 
+def recent_log(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """The enriched log without rows that are surely older; the bound reaches the scan."""
+    since = listening.AS_OF - dt.timedelta(days=days)
+    return enrich(plays_table(spark, tables_dir).where(text_since("timestamp", since)), songs_table(spark, tables_dir))
+
+
+def written(spark: SparkSession, tables_dir: str, name: str, result: DataFrame) -> DataFrame:
+    """``result``, written as a JSON Lines folder in shared storage and read back."""
+    path = job_dir(spark, name, tables_dir)
+    write_json(result, path)
+    return spark.read.schema(result.schema).json(path)
+
+
 # --- listening -------------------------------------------------------------
 
 
@@ -63,7 +79,7 @@ def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def favorite_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.favorite_genre(enriched_log(spark, tables_dir))
+    return written(spark, tables_dir, "user_favorite_genres", listening.favorite_genre(enriched_log(spark, tables_dir)))
 
 
 def favorite_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,19 +87,19 @@ def favorite_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def song_listen_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.song_listen_stats(plays_table(spark, tables_dir))
+    return written(spark, tables_dir, "avg_listen_time_per_song", listening.song_listen_stats(plays_table(spark, tables_dir)))
 
 
 def top_songs_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.top_songs_week(enriched_log(spark, tables_dir))
+    return written(spark, tables_dir, "top_songs_this_week", listening.top_songs_week(recent_log(spark, tables_dir)))
 
 
 def genre_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.genre_loyalty(enriched_log(spark, tables_dir))
+    return written(spark, tables_dir, "genre_loyalty_scores", listening.genre_loyalty(enriched_log(spark, tables_dir)))
 
 
 def night_owls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.night_owls(plays_table(spark, tables_dir))
+    return written(spark, tables_dir, "night_owl_users", listening.night_owls(plays_table(spark, tables_dir)))
 
 
 def favorite_genre_by_listen_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +119,7 @@ def artist_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_artists_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.top_artists_week(enriched_log(spark, tables_dir))
+    return listening.top_artists_week(recent_log(spark, tables_dir))
 
 
 def top_songs_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,14 +281,20 @@ def union_play_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dedupe_delivered_files(play_lines_table(spark, tables_dir))
+    """Files that repeat another; the plays of the others are loaded to shared storage."""
+    lines = play_lines_table(spark, tables_dir)
+    write_parquet(quality.load_unique_play_files(lines), job_dir(spark, "unique_play_files", tables_dir))
+    return quality.dedupe_delivered_files(lines)
 
 
 # --- catalog -----------------------------------------------------------------
 
 
 def catalog_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.catalog_key_check(songs_table(spark, tables_dir))
+    """Song ids that repeat, with a warning in the log if there are any."""
+    songs = songs_table(spark, tables_dir)
+    catalog.check_catalog_keys(songs)
+    return catalog.catalog_key_check(songs)
 
 
 def orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +336,7 @@ def enrich_as_of_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mood_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     plays, songs = plays_table(spark, tables_dir), songs_table(spark, tables_dir)
-    return recommend.mood_recommendations(enrich(plays, songs), plays, songs)
+    return written(spark, tables_dir, "happy_recommendations", recommend.mood_recommendations(enrich(plays, songs), plays, songs))
 
 
 def taste_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,7 +440,7 @@ def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return primitives.filter_since(enriched_log(spark, tables_dir))
+    return primitives.filter_since(recent_log(spark, tables_dir))
 
 
 def filter_hour_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,13 +496,6 @@ def random_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return primitives.random_key(songs_table(spark, tables_dir))
 
 
-def empty_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations for a cohort no listener can join: an empty result that keeps
-    its four typed columns."""
-    plays, songs = plays_table(spark, tables_dir), songs_table(spark, tables_dir)
-    return recommend.mood_recommendations(enrich(plays, songs), plays, songs, from_mood=None)
-
-
 def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Night owls written as JSON Lines to shared storage and read back."""
     path = job_dir(spark, "sink_json", tables_dir)

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.sources.storage import read_if_present
 from cadence.functions.time import parse_play_time
 from cadence.operators.joins import broadcast_if_small
 
@@ -186,9 +187,8 @@ def upsert_catalog_table(spark: SparkSession, table_dir: str, songs: DataFrame,
 
 def read_catalog_table(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int] | None:
     """Latest version of a catalog table written by :func:`upsert_catalog_table`."""
-    try:
-        table = spark.read.parquet(table_dir)
-    except Exception:  # no table yet
+    table = read_if_present(spark, table_dir)
+    if table is None:
         return None
     latest = table.select(F.max("version")).first()[0]
     if latest is None:

@@ -155,4 +155,6 @@ def song_transition_rank(
         batch += 1
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"the scores still change by more than {tol} after {max_iter} steps")
     return scores.where(~F.col("src_sink")).select(F.col("src").alias("song_id"), "score")

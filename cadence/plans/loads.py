@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.functions.time import ntz_literal, parse_play_time
-from cadence.sources.sinks import replace_partitions, write_parquet
+from cadence.sources.sinks import write_parquet
+from cadence.sources.storage import read_if_present
 from cadence.sources.tables import PLAYS_SCHEMA
 
 # ---------------------------------------------------------------------------
@@ -45,7 +46,9 @@ def reload_play_date(plays: DataFrame, table_dir: str, day: dt.date | None) -> N
     """Replace only the partition of ``day`` (``None`` is the NULL-date partition)."""
     dated = with_play_date(plays)
     rows = dated.where(F.col("play_date").isNull() if day is None else F.col("play_date") == F.lit(day))
-    replace_partitions(rows, table_dir, ["play_date"])
+    # Written to the partition's own folder, so that a day without plays empties it.
+    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+    write_parquet(rows.drop("play_date"), f"{table_dir}/play_date={name}")
 
 
 def partition_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -94,26 +97,24 @@ def merge_song_stats(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _merged_dates(spark: SparkSession, work_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{work_dir}/ledger")
-    except Exception:  # no batch merged yet
-        return spark.createDataFrame([], _LEDGER_SCHEMA)
+    found = read_if_present(spark, f"{work_dir}/ledger", _LEDGER_SCHEMA)
+    return spark.createDataFrame([], _LEDGER_SCHEMA) if found is None else found
 
 
 def update_song_stats(spark: SparkSession, plays: DataFrame, work_dir: str) -> dt.date | None:
-    """Merge every not-yet-merged arrival day of ``plays`` into the running table.
+    """Merge the arrival days of ``plays`` that aren't final yet into the running table.
 
     Days are taken in date order. After a day is merged, the full state is written as
-    a snapshot named by that day, then the day is appended to a ledger. A rerun reads
-    the ledger and resumes at the first unmerged day; a day already in the ledger is
-    never merged again, and a day whose ledger entry was lost to a stop rewrites the
-    same snapshot. Returns the last merged day.
+    a snapshot named by that day, then the day is appended to a ledger. Plays may still
+    have arrived on the last merged day since then, so a rerun merges that day again,
+    whole, into the snapshot before it, and goes on from there. A day whose ledger entry
+    was lost to a stop rewrites the same snapshot. Returns the last merged day.
     """
-    ledger = _merged_dates(spark, work_dir)
-    last = ledger.agg(F.max("batch_date")).first()[0]
+    merged = _merged_dates(spark, work_dir).distinct().orderBy(F.desc("batch_date")).limit(2).collect()
     pending = plays.select(F.to_date("received_at").alias("_day")).distinct()
-    if last is not None:
-        pending = pending.where(F.col("_day") > F.lit(last))
+    if merged:
+        pending = pending.where(F.col("_day") >= F.lit(merged[0][0]))
+    last = merged[1][0] if len(merged) > 1 else None
     days = sorted(r[0] for r in pending.collect() if r[0] is not None)
     for day in days:
         if last is None:
@@ -129,7 +130,7 @@ def update_song_stats(spark: SparkSession, plays: DataFrame, work_dir: str) -> d
         merge_song_stats(state, batch).write.mode("overwrite").parquet(f"{work_dir}/state/{day.isoformat()}")
         spark.createDataFrame([(day,)], _LEDGER_SCHEMA).write.mode("append").parquet(f"{work_dir}/ledger")
         last = day
-    return last
+    return last if days or not merged else merged[0][0]
 
 
 def song_stats_table(spark: SparkSession, work_dir: str, last: dt.date | None) -> DataFrame:

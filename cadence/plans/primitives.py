@@ -252,9 +252,3 @@ SELECT d.user_id, count(pool.song_id) AS unheard FROM d LEFT JOIN pool
   ON NOT EXISTS (SELECT 1 FROM plays p WHERE p.user_id = d.user_id AND p.song_id = pool.song_id)
 WHERE d.mood = 'Sad' GROUP BY d.user_id
 """
-
-
-EMPTY_RESULT_SQL = """
-SELECT CAST(NULL AS VARCHAR) AS user_id, CAST(NULL AS VARCHAR) AS song_id, CAST(NULL AS VARCHAR) AS title,
-       CAST(NULL AS VARCHAR) AS artist WHERE false
-"""

@@ -69,23 +69,30 @@ def mood_recommendations(
     chunks = pool.groupBy(F.pmod(F.xxhash64("song_id"), F.lit(n_chunks)).alias("_chunk")).agg(
         F.collect_list(F.struct("song_id", "title", "artist")).alias("_songs")
     )
-    pool_ids = pool.select("song_id").distinct()
+    pool_ids = pool.groupBy("song_id").agg(F.count(F.lit(1)).alias("_rows"))
     if n_pool <= BROADCAST_MAX_ROWS:
-        pool_ids = F.broadcast(pool_ids)
+        pool_ids, chunks = F.broadcast(pool_ids), F.broadcast(chunks)
     heard = (
         plays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
         .select("user_id", "song_id")
-        .join(pool_ids, "song_id", "left_semi")
+        .join(pool_ids, "song_id")
         .join(cohort, "user_id", "left_semi")
         .groupBy("user_id")
-        .agg(F.collect_set("song_id").alias("_heard"))
+        .agg(F.collect_set(F.struct("song_id", "_rows")).alias("_songs"))
+        # A heard song takes as many rows of the pool as the catalog has copies of it.
+        .select(
+            "user_id",
+            F.col("_songs.song_id").alias("_heard"),
+            F.aggregate("_songs._rows", F.lit(0).cast("bigint"), lambda n, rows: n + rows).alias("_heard_rows"),
+        )
     )
     listeners = cohort.join(heard, "user_id", "left").select(
         "user_id",
         F.coalesce(F.col("_heard"), F.array().cast("array<string>")).alias("_heard"),
+        F.coalesce(F.col("_heard_rows"), F.lit(0)).cast("int").alias("_heard_rows"),
         F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"),
     )
-    paired = listeners.join(F.broadcast(chunks), "_chunk")
+    paired = listeners.join(chunks, "_chunk")
     user = F.col("user_id")
     keyed = F.transform(
         F.col("_songs"),
@@ -99,7 +106,7 @@ def mood_recommendations(
     # Keys are uniform hex strings, so the smallest ``need`` of them almost surely lie
     # below the quantile 8 * need / size: sort only those. If fewer survive (or the
     # quantile reaches 1), sort the whole chunk; the answer is exact either way.
-    need = F.size("_heard") + F.lit(k)
+    need = F.col("_heard_rows") + F.lit(k)
     share = F.lit(8.0) * need / F.size("_songs")
     cutoff = F.when(
         share < 1, F.lower(F.lpad(F.hex(F.floor(share * F.lit(float(1 << 32))).cast("bigint")), 8, "0"))
@@ -108,7 +115,7 @@ def mood_recommendations(
     low = F.filter(F.col(keyed_col), lambda s: s["k"] < F.col("_cutoff"))
     pool_part = F.when(F.size(low) >= need, low).otherwise(F.col(keyed_col))
     first = F.slice(F.array_sort(pool_part), 1, need)
-    paired = paired.select("user_id", "_heard", keyed.alias(keyed_col), cutoff.alias("_cutoff"), "_songs")
+    paired = paired.select("user_id", "_heard", "_heard_rows", keyed.alias(keyed_col), cutoff.alias("_cutoff"), "_songs")
     unheard = F.filter(first, lambda s: ~F.array_contains(F.col("_heard"), s["song_id"]))
     per_chunk = paired.select("user_id", F.explode(F.slice(unheard, 1, k)).alias("c")).select(
         "user_id", "c.k", "c.song_id", "c.title", "c.artist"

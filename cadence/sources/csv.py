@@ -1,7 +1,8 @@
 """Typed CSV scans of a play log and a song catalog, as delivered by upstream systems.
 
 The files have a header line; columns bind by position to a declared schema. A
-malformed integer becomes NULL rather than failing the scan.
+malformed integer becomes NULL rather than failing the scan. A double quote inside a quoted
+field is written twice.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ PLAYS_CSV_SCHEMA = T.StructType(
 
 def read_plays_csv(spark: SparkSession, path: str, parse_time: bool = True) -> DataFrame:
     """Play log from CSV; ``timestamp`` parsed strictly to TIMESTAMP_NTZ unless asked not to."""
-    df = spark.read.schema(PLAYS_CSV_SCHEMA).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    df = spark.read.schema(PLAYS_CSV_SCHEMA).options(header="true", mode="PERMISSIVE", escape='"').csv(path)
     if parse_time:
         df = df.withColumn("timestamp", parse_play_time("timestamp"))
     return df
@@ -32,7 +33,7 @@ def read_plays_csv(spark: SparkSession, path: str, parse_time: bool = True) -> D
 
 def read_songs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Song catalog from CSV."""
-    return spark.read.schema(SONGS_SCHEMA).option("header", "true").csv(path)
+    return spark.read.schema(SONGS_SCHEMA).options(header="true", escape='"').csv(path)
 
 
 def write_plays_csv(df: DataFrame, path: str) -> None:
@@ -43,6 +44,7 @@ def write_plays_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")

@@ -42,7 +42,8 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     Adds the parsed play columns (meaningful for accepted lines) and ``reason`` (the
     first failed rule for quarantined lines).
     """
-    no_cr = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.col("line")
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     text = F.when(
         (F.col("line_no") == 1) & no_cr.startswith(BYTE_ORDER_MARK), no_cr.substr(F.lit(2), F.length(no_cr))
     ).otherwise(no_cr)
@@ -54,7 +55,7 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     user, song, ts_text, dur_text = f[0], f[1], f[2], f[3]
     ts = parse_play_time(ts_text)
     dur = dur_text.try_cast("int")
-    dur_ok = (dur_text == "") | (dur_text.rlike("^-?[0-9]+$") & dur.isNotNull())
+    dur_ok = (dur_text == "") | (dur_text.rlike(r"^-?[0-9]+\z") & dur.isNotNull())
     reason = (
         F.when(F.size(f) != 4, "field_count")
         .when((user == "") | (song == ""), "missing_key")

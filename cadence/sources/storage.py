@@ -12,7 +12,9 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -51,6 +53,21 @@ def cut_lineage(df: DataFrame, spark: SparkSession) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder.
+
+    Any other failure to read it is raised: taking it for a missing table would start a
+    maintained table anew.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def checkpoint_partitioned(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Reliable checkpoint into the shared folder that keeps ``df``'s partitioning.
 

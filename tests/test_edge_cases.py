@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cadence.operators.joins import enrich
 from cadence.plans import activity, listening, quality, recommend
-from cadence.sources.tables import PLAYS_SCHEMA, SONGS_SCHEMA
+from cadence.functions.time import parse_play_time
+from cadence.sources.play_lines import classify_play_lines
+from cadence.sources.tables import PLAY_LINES_SCHEMA, PLAYS_SCHEMA, SONGS_SCHEMA
 
 AS_OF = dt.datetime(2024, 1, 31)
 
@@ -141,3 +143,28 @@ def test_dedupe_keeps_first_arrival(spark):
     plays = spark.createDataFrame(data, PLAYS_SCHEMA)
     got = quality.dedupe_plays(plays).orderBy(F.col("duration_sec").asc_nulls_first()).collect()
     assert [(r.duration_sec, r.received_at) for r in got] == [(None, ARRIVAL), (1, ARRIVAL), (2, later)]
+
+
+def test_times_have_exactly_the_form(spark):
+    texts = ["2026-03-01 10:00:00", "2026-03-01 10:00:00\n", "2026-03-01 10:00:00\r", "2026-03-01 10:00:00\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_play_time("t").isNotNull()).collect()
+    assert [r[0] for r in rows] == [True, False, False, False]
+
+
+def test_lines_lose_one_carriage_return_and_durations_are_digits(spark):
+    good = "U1,S1,2026-03-01 10:00:00,10"
+    lines = [good, good + "\r", good + "\r\r", good + "\n"]
+    rows = classify_play_lines(spark.createDataFrame([("f", i + 2, t) for i, t in enumerate(lines)], PLAY_LINES_SCHEMA))
+    assert [r["reason"] for r in rows.orderBy("line_no").collect()] == [None, None, "bad_duration", "bad_duration"]
+
+
+def test_a_heard_song_with_several_catalog_copies_costs_no_recommendation(spark):
+    copies = [("H1", f"Heard {i}", "A", "Pop", "Happy") for i in range(3)]
+    fresh = [(f"N{i}", "New", "A", "Pop", "Happy") for i in range(3)]
+    songs = spark.createDataFrame([*copies, *fresh, ("B1", "Blue", "B", "Pop", "Sad")], SONGS_SCHEMA)
+    for user in range(30):  # whatever the draw, three unheard songs are left
+        log = [(f"U{user}", s, "2024-01-10 12:00:00", 60, ARRIVAL) for s in ("H1", *["B1"] * 5)]
+        plays = log if user == 0 else plays + log
+    plays = spark.createDataFrame(plays, PLAYS_SCHEMA)
+    found = recommend.mood_recommendations(enrich(plays, songs), plays, songs).groupBy("user_id").count().collect()
+    assert len(found) == 30 and {r["count"] for r in found} == {3}

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cadence import jobs
+from cadence.plans import listening, recommend
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -18,19 +19,32 @@ JVM_ONLY = [
 ]
 
 
+# Jobs that return what they have written: the plan to look at is that of the analysis.
+ANALYSES = {
+    "favorite_genre": lambda s, t: listening.favorite_genre(jobs.enriched_log(s, t)),
+    "song_listen_stats": lambda s, t: listening.song_listen_stats(jobs.plays_table(s, t)),
+    "top_songs_week": lambda s, t: listening.top_songs_week(jobs.recent_log(s, t)),
+    "mood_recommendations": lambda s, t: recommend.mood_recommendations(
+        jobs.enriched_log(s, t), jobs.plays_table(s, t), jobs.songs_table(s, t)
+    ),
+    "genre_loyalty": lambda s, t: listening.genre_loyalty(jobs.enriched_log(s, t)),
+    "night_owls": lambda s, t: listening.night_owls(jobs.plays_table(s, t)),
+}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", JVM_ONLY)
 def test_no_python_in_plan(spark, data_dir, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    df = ANALYSES.get(name, getattr(jobs, name))(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    df = jobs.night_owls(spark, os.path.join(data_dir, "sf0.001"))
+    df = ANALYSES["night_owls"](spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<user_id:string,timestamp:string>" in plan or (
         "received_at" not in plan and "duration_sec" not in plan
@@ -38,8 +52,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_top_k_without_full_sort(spark, data_dir):
-    plan = _plan(jobs.top_songs_week(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(ANALYSES["top_songs_week"](spark, os.path.join(data_dir, "sf0.001")))
     assert "TakeOrderedAndProject" in plan
+    assert "GreaterThanOrEqual(timestamp,2026-03-24 00:00:00)" in plan
 
 
 def test_catalog_join_is_broadcast(spark, data_dir):

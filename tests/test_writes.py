@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence import jobs
@@ -13,6 +14,9 @@ from cadence.operators.joins import enrich
 from cadence.plans import catalog, listening, loads, recommend, report
 from cadence.sources import csv as csv_io
 from cadence.sources.play_lines import classify_play_lines, load_play_files
+from cadence.sources.sinks import write_json
+from cadence.sources.storage import job_dir
+from cadence.sources.tables import PLAYS_SCHEMA
 from tests.oracle import duck
 
 
@@ -134,12 +138,61 @@ def test_csv_round_trip(spark, data_dir, scratch_dir):
     assert dict(parsed.dtypes)["timestamp"] == "timestamp_ntz"
 
 
-def test_json_output_of_empty_result(spark, scratch_dir):
-    schema = "user_id string, song_id string, title string, artist string"
-    empty = spark.createDataFrame([], schema)
+def test_empty_cohort_is_written_with_its_columns(spark, data_dir, scratch_dir):
+    plays, songs = jobs.plays_table(spark, _tables(data_dir)), jobs.songs_table(spark, _tables(data_dir))
+    empty = recommend.mood_recommendations(enrich(plays, songs), plays, songs, from_mood=None)
+    assert empty.columns == ["user_id", "song_id", "title", "artist"]
     path = os.path.join(scratch_dir, "empty")
-    empty.write.mode("overwrite").json(path)
-    assert spark.read.schema(schema).json(path).count() == 0
+    write_json(empty, path)
+    assert spark.read.schema(empty.schema).json(path).count() == 0
+
+
+@pytest.mark.parametrize("name, folder", [
+    ("favorite_genre", "user_favorite_genres"), ("song_listen_stats", "avg_listen_time_per_song"),
+    ("top_songs_week", "top_songs_this_week"), ("mood_recommendations", "happy_recommendations"),
+    ("genre_loyalty", "genre_loyalty_scores"), ("night_owls", "night_owl_users"),
+])
+def test_analysis_writes_its_json_folder(spark, data_dir, name, folder):
+    result = getattr(jobs, name)(spark, _tables(data_dir))
+    lines = spark.read.text(job_dir(spark, folder, _tables(data_dir))).where("value != ''")
+    assert lines.count() == result.count() > 0
+
+
+def test_quotes_inside_csv_fields(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "songs.csv")
+    with open(path, "w") as out:
+        out.write('song_id,title,artist,genre,mood\nS1,"He said ""hi"", ok",A,Pop,Happy\n')
+    assert [tuple(r) for r in csv_io.read_songs_csv(spark, path).collect()] == [("S1", 'He said "hi", ok', "A", "Pop", "Happy")]
+
+
+def test_plays_of_a_day_that_arrive_in_two_parts_all_count(spark, scratch_dir):
+    def log(*rows):
+        return spark.createDataFrame([("U", s, None, 10, dt.datetime(2026, 3, d, h)) for s, d, h in rows], PLAYS_SCHEMA)
+
+    first, second = [("S1", 1, 5), ("S1", 2, 8)], [("S1", 2, 20), ("S2", 3, 1)]
+    work = os.path.join(scratch_dir, "stats")
+    for rows, expected in ((first, {"S1": 2}), (first, {"S1": 2}), (first + second, {"S1": 3, "S2": 1})):
+        table = loads.incremental_song_stats(spark, log(*rows), work)
+        assert {r["song_id"]: r["play_count"] for r in table.collect()} == expected
+
+
+def test_reloading_a_day_without_plays_empties_it(spark, scratch_dir):
+    rows = [("U", "S", f"2026-03-0{d} 10:00:00", 10, dt.datetime(2026, 3, 5)) for d in (1, 2)]
+    plays = spark.createDataFrame(rows, PLAYS_SCHEMA)
+    table = os.path.join(scratch_dir, "by_day")
+    loads.load_plays_by_date(plays, table)
+    loads.reload_play_date(plays.where("timestamp < '2026-03-02'"), table, dt.date(2026, 3, 2))
+    assert {tuple(r) for r in loads.partition_counts(spark, table).collect()} == {(dt.date(2026, 3, 1), 1)}
+
+
+def test_a_failed_read_is_not_taken_for_a_missing_table(spark, scratch_dir):
+    assert catalog.read_catalog_table(spark, os.path.join(scratch_dir, "none")) is None
+    broken = os.path.join(scratch_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as out:
+        out.write("not a table")
+    with pytest.raises(Exception):
+        catalog.read_catalog_table(spark, broken)
 
 
 def test_catalog_key_check_warns(spark, data_dir, caplog):
