@@ -409,7 +409,8 @@ def song_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_plays_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.genre_plays_forecast(enriched_log(spark, tables_dir))
+    plays, songs = plays_table(spark, tables_dir), songs_table(spark, tables_dir)
+    return ml.genre_plays_forecast(enrich(plays, songs, keep=("received_at",)))
 
 
 def collaborative_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Approximate distinct counts that are exact for small groups.
 
-A HyperLogLog++ sketch (``approx_count_distinct``) is merged map-side, so the count
-costs one sketch per group per task instead of a shuffle of every distinct pair. Its
-error is relative, which is too coarse for small groups where one listener is a
-visible difference. Groups whose estimate is small are therefore recounted exactly:
-only their plays are shuffled, and by construction each holds few distinct values.
+A theta sketch keeps the smallest hashes of the values it has seen: all of them while
+they fit, so small groups are counted exactly, and a fixed number beyond that. Sketches
+are merged map-side, so the count costs one sketch per group per task instead of a
+shuffle of every distinct pair, and the input is read once.
 """
 
 from __future__ import annotations
@@ -14,49 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.sources.storage import cut_lineage
 
-
-
-def hybrid_distinct_count(
+def sketched_distinct_count(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     out_col: str,
-    rsd: float = 0.01,
-    exact_below: int = 200,
+    log_entries: int = 12,
     extra_aggs: Sequence = (),
 ) -> DataFrame:
     """Per group, an estimate of the distinct non-NULL ``value_col`` values.
 
-    Groups whose sketch estimate is at most ``exact_below`` get the exact count (a safe
-    margin above the size where exactness matters). ``extra_aggs`` are aggregate
-    columns computed in the same pass (e.g. an exact row count).
+    Exact for groups of up to 2 ** ``log_entries`` values; beyond, the standard error is
+    2 ** (-``log_entries`` / 2) of the count. ``extra_aggs`` are aggregate columns computed
+    in the same pass (e.g. an exact row count).
     """
-    keys = list(group_cols)
-    # One row per group, used twice below: materialise it so the input is read once
-    # for the sketches.
-    sketch = cut_lineage(
-        df.groupBy(*keys).agg(F.approx_count_distinct(value_col, rsd).alias("_est"), *extra_aggs),
-        df.sparkSession,
-    )
-    # The small groups are few rows (one per group); adaptive execution broadcasts
-    # them at run time when they are small enough.
-    small_keys = sketch.where(F.col("_est") <= exact_below).select(*keys)
-    exact = (
-        df.join(small_keys, keys, "left_semi")
-        .where(F.col(value_col).isNotNull())
-        .select(*keys, value_col)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[sketch[k] for k in keys],
-        F.when(sketch["_est"] <= exact_below, F.coalesce(exact["_exact"], F.lit(0)))
-        .otherwise(sketch["_est"])
-        .cast("bigint")
-        .alias(out_col),
-        *[sketch[c] for c in sketch.columns if c not in keys and c != "_est"],
-    )
+    sketch = F.theta_sketch_agg(value_col, log_entries)
+    return df.groupBy(*group_cols).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(out_col), *extra_aggs)

@@ -2,10 +2,10 @@
 
 A window partitioned by listener alone sends all of one listener's plays to a single
 task; a bot or a shared account can hold a large share of the log. These operators
-partition by (listener, day) instead and stitch day boundaries together with small
-per-(listener, day) tables: each day bucket is processed in parallel, the full rows
-are shuffled once, and only one row per bucket (or per session segment) crosses
-bucket boundaries.
+partition by (listener, hour) instead and stitch hour boundaries together with a small
+row per (listener, hour): each bucket is processed in parallel, the full rows are
+shuffled once, and only one row per bucket (or per session segment) crosses bucket
+boundaries.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ def _seconds(n: int) -> Column:
 
 
 def session_segments(df: DataFrame, gap_seconds: int = 1800, user_col: str = "user_id", ts_col: str = "ts") -> DataFrame:
-    """Split each (listener, day) bucket into runs of plays without a longer gap.
+    """Split each (listener, hour) bucket into runs of plays without a longer gap.
 
-    Adds ``_bucket`` (the day) and ``_segment`` (time of the first play of the row's
+    Adds ``_bucket`` (the hour) and ``_segment`` (time of the first play of the row's
     run within its bucket). A run starts at the bucket's first play and at each play
     more than ``gap_seconds`` after the previous play start; equal times share a run.
-    Rows must have a non-NULL user and time. One shuffle, by (listener, day).
+    Rows must have a non-NULL user and time. One shuffle, by (listener, hour).
     """
-    rows = df.withColumn(_B, F.to_date(ts_col))
+    rows = df.withColumn(_B, F.date_trunc("hour", ts_col))
     w_in = Window.partitionBy(user_col, _B).orderBy(ts_col)
     prev = F.lag(ts_col).over(w_in)
     starts = prev.isNull() | (F.col(ts_col) > prev + _seconds(gap_seconds))
@@ -53,10 +53,10 @@ def sessions(
 
     A session starts at a listener's first play and again at each play more than
     ``gap_seconds`` after the previous play start. Rows are split into runs inside
-    their day bucket and aggregated per run on the same partitioning, so the rows are
-    read once and shuffled once. Across days only aggregates move: a day's first run
-    continues the previous session when it starts within the gap of the listener's
-    last play before that day, and then takes that session's start.
+    their hour and aggregated per run on the same partitioning, so the rows are read once
+    and shuffled once. Across hours only aggregates move: an hour's first run continues
+    the previous session when it starts within the gap of the listener's last play before
+    that hour, and then takes that session's start.
     """
     gap = _seconds(gap_seconds)
     keys = [user_col, _B]
@@ -64,24 +64,24 @@ def sessions(
     if value_col is not None:
         aggs.append(F.sum(value_col).alias("_value"))
     runs = session_segments(df, gap_seconds, user_col, ts_col).groupBy(*keys, "_segment").agg(*aggs)
-    # The runs (about one row per session) feed both the per-day table and the final
+    # The runs (about one row per session) feed both the per-hour table and the final
     # merge; materialising them keeps the rows from being read and shuffled twice.
     runs = cut_lineage(runs, df.sparkSession)
 
-    days = runs.groupBy(*keys).agg(
-        F.min("_segment").alias("_first"), F.max("_segment").alias("_last"), F.max("_end").alias("_day_end")
+    hours = runs.groupBy(*keys).agg(
+        F.min("_segment").alias("_first"), F.max("_segment").alias("_last"), F.max("_end").alias("_hour_end")
     )
-    w_days = Window.partitionBy(user_col).orderBy(_B)
-    prev_end = F.lag("_day_end").over(w_days)
-    days = days.withColumn("_continues", prev_end.isNotNull() & (F.col("_first") <= prev_end + gap))
-    # Latest true session start of each day (none when the day only continues a session).
-    days = days.withColumn(
-        "_day_start", F.when(F.col("_continues") & (F.col("_last") == F.col("_first")), None).otherwise(F.col("_last"))
+    w_hours = Window.partitionBy(user_col).orderBy(_B)
+    prev_end = F.lag("_hour_end").over(w_hours)
+    hours = hours.withColumn("_continues", prev_end.isNotNull() & (F.col("_first") <= prev_end + gap))
+    # Latest true session start of each hour (none when the hour only continues a session).
+    hours = hours.withColumn(
+        "_hour_start", F.when(F.col("_continues") & (F.col("_last") == F.col("_first")), None).otherwise(F.col("_last"))
     )
-    days = days.withColumn(
-        "_open", F.last("_day_start", ignorenulls=True).over(w_days.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.withColumn(
+        "_open", F.last("_hour_start", ignorenulls=True).over(w_hours.rowsBetween(Window.unboundedPreceding, -1))
     )
-    resolved = runs.join(days.select(*keys, "_first", "_continues", "_open"), keys, "inner")
+    resolved = runs.join(hours.select(*keys, "_first", "_continues", "_open"), keys, "inner")
     start = F.when(F.col("_continues") & (F.col("_segment") == F.col("_first")), F.col("_open")).otherwise(
         F.col("_segment")
     )
@@ -101,12 +101,12 @@ def next_row_within(
     """Pair each row with the listener's next row in ``order_cols`` order.
 
     Adds ``next_<c>`` for every column in ``carry_cols`` (NULL for the listener's last
-    row). ``order_cols`` must start with ``ts_col`` so that day buckets are ordered and
-    ``ts_col`` must be among ``carry_cols``. The first row of each day bucket comes
+    row). ``order_cols`` must start with ``ts_col`` so that buckets are ordered and
+    ``ts_col`` must be among ``carry_cols``. The first row of each bucket comes
     from a per-bucket ``min_by`` (a map-side aggregate); it is handed to the last row
     of the listener's previous bucket.
     """
-    rows = df.withColumn(_B, F.to_date(ts_col))
+    rows = df.withColumn(_B, F.date_trunc("hour", ts_col))
     keys = [user_col, _B]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     w_in = Window.partitionBy(*keys).orderBy(*order)

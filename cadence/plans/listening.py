@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.time import ntz_literal, parse_play_time
-from cadence.operators.distinct import hybrid_distinct_count
+from cadence.operators.distinct import sketched_distinct_count
 from cadence.operators.joins import with_scalar_row
 from cadence.operators.quantiles import value_at_rank
 from cadence.operators.ranking import top_k, top_n_per_group
@@ -383,11 +383,10 @@ WHERE song_id IS NOT NULL GROUP BY song_id
 """
 
 
-def approx_song_reach(plays: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct listeners per song: a mergeable sketch for large songs, an
-    exact recount for songs whose estimate is at most ``exact_below``."""
+def approx_song_reach(plays: DataFrame) -> DataFrame:
+    """Estimated distinct listeners per song, from one mergeable sketch per song."""
     rows = plays.where(F.col("song_id").isNotNull()).select("song_id", "user_id")
-    return hybrid_distinct_count(rows, ["song_id"], "user_id", "listeners_est", rsd=rsd, exact_below=exact_below)
+    return sketched_distinct_count(rows, ["song_id"], "user_id", "listeners_est")
 
 
 def heavy_hitter_songs(plays: DataFrame, share: float = 0.01) -> DataFrame:

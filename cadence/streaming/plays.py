@@ -9,7 +9,7 @@ checkpoint folder on shared storage, and writes to a sink that tolerates replays
 * running counts go to a changelog: each micro-batch writes the keys it changed into
   a folder named by its batch id (a replayed batch overwrites its own folder), and the
   current value of a key is its row from the latest batch;
-* windowed and deduplicated rows go to Parquet file sinks in append mode.
+* closed hours and first arrivals are written once, also into a folder per batch.
 
 A stop at any point and a restart with the same checkpoint neither loses nor repeats
 rows. The functions run with ``availableNow`` triggers: each call processes what has
@@ -18,24 +18,14 @@ arrived and returns, so a scheduler can call them repeatedly.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.functions.time import parse_play_time
 from cadence.operators.joins import enrich
 from cadence.sources.tables import PLAYS_SCHEMA
 
-# The per-group state functions below run in executors' Python workers; ship them by
-# value so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The play log as a stream of Parquet files arriving in ``landing_dir``."""
@@ -140,175 +130,89 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("listeners", T.LongType()),
     ]
 )
-_HOURLY_STATE = T.StructType(
-    [T.StructField("play_count", T.LongType()), T.StructField("users", T.ArrayType(T.StringType()))]
-)
 
 
-def _close_hour(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    (start,) = key
-    if start is None or pd.isna(start):
-        # Rows without a play time only move the watermark.
-        for _ in batches:
-            pass
-        return
-    if state.hasTimedOut:
-        count, users = state.get
-        state.remove()
-        begin = pd.Timestamp(start)
-        yield pd.DataFrame(
-            {
-                "window_start": [begin],
-                "window_end": [begin + pd.Timedelta(hours=1)],
-                "play_count": [count],
-                "listeners": [len(users)],
-            }
-        )
-        return
-    count, users = state.get if state.exists else (0, [])
-    seen = set(users)
-    close_ms = None
-    for pdf in batches:
-        counted = pdf[pdf["_counted"]]
-        count += len(counted)
-        seen.update(u for u in counted["user_id"] if u is not None)
-        close_ms = int(pdf["_close_ms"].iloc[0])
-    if count == 0:
-        return
-    state.update((count, sorted(seen)))
-    if close_ms is not None:
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def hourly_plays_stream(stream: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
-    """Plays and listeners per event-time hour, counting a play only if it arrived at
-    most ``allowed_lateness_hours`` after its hour ended.
-
-    The watermark follows arrival time (``received_at``), which only grows in the
-    landing order; a window is emitted once, when the watermark passes its end plus
-    the allowed lateness, because no row can count in it after that. Its state is
-    then dropped. Arrival time and closing time go through the same conversion to a
-    zoned timestamp, so they compare correctly in any session time zone. Every row
-    reaches the watermark (rows that do not count still advance it); whether a row
-    counts is decided next to the window state.
+# Column metadata by which Spark knows an event time; ``withWatermark`` sets the same.
+EVENT_TIME = {"spark.watermarkDelayMs": 0}
+
+
+def hourly_listeners_stream(stream: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
+    """Plays per event-time hour and listener, counting a play only if it arrived at most
+    ``allowed_lateness_hours`` after its hour ended.
+
+    An hour closes when arrival time (``received_at``, which only grows in the landing
+    order) has passed that bound, because no row can count in it after that; its rows are
+    then emitted once and their state is dropped. The watermark therefore follows arrival
+    time, while the groups end by their closing time, which is marked as an event time too.
+    Plays that do not count still move the watermark; they share one group without a
+    closing time, which is never emitted.
     """
-    t = parse_play_time("timestamp")
-    close_at = F.col("window_start") + F.make_dt_interval(hours=F.lit(1 + allowed_lateness_hours))
-    rows = (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", "0 seconds")
-        .withColumn("window_start", F.date_trunc("hour", t))
-        .select(
-            "window_start",
-            "user_id",
-            "_arrival",
-            F.coalesce(F.col("received_at") <= close_at, F.lit(False)).alias("_counted"),
-            F.unix_millis(close_at.cast("timestamp")).alias("_close_ms"),
-        )
+    start = F.date_trunc("hour", parse_play_time("timestamp")).cast("timestamp_ntz")
+    arrived = stream.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", "0 seconds")
+    rows = arrived.withColumn("_start", start).withColumn(
+        "_until", F.col("_start") + F.make_dt_interval(hours=F.lit(1 + allowed_lateness_hours))
     )
-    return rows.groupBy("window_start").applyInPandasWithState(
-        _close_hour,
-        outputStructType=HOURLY_SCHEMA,
-        stateStructType=_HOURLY_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    counts = F.col("received_at") <= F.col("_until")
+    # A play may arrive at the very end of the wait, so the hour closes just after it.
+    closes = (F.col("_until") + F.expr("interval 1 millisecond")).cast("timestamp")
+    plays = rows.select(
+        F.when(counts, F.col("_start")).alias("window_start"),
+        F.when(counts, F.col("user_id")).alias("user_id"),
+        F.when(counts, closes).alias("_closes", metadata=EVENT_TIME),
     )
+    return plays.groupBy("window_start", "_closes", "user_id").agg(F.count(F.lit(1)).alias("plays"))
+
+
+def run_hourly_plays(listeners: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Write each closed hour once, with its plays and listeners, into its batch's folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy("window_start").agg(F.sum("plays").alias("play_count"), F.count("user_id").alias("listeners"))
+        end = F.col("window_start") + F.expr("interval 1 hour")
+        hours = hours.select("window_start", end.alias("window_end"), "play_count", "listeners")
+        hours.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+
+    _run(listeners.writeStream.outputMode("append").foreachBatch(write), checkpoint, drain=True)
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows written so far by a stream that writes one folder per batch."""
+    return spark.read.schema(schema).parquet(f"{table_dir}/batch=*")
 
 
 # ---------------------------------------------------------------------------
 # First arrival of each play.
 # ---------------------------------------------------------------------------
 
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 PLAY_KEY = ["user_id", "song_id", "timestamp", "duration_sec"]
 
 
-def _first_arrival_row(first: pd.Series) -> pd.DataFrame:
-    duration = first["duration_sec"]
-    return pd.DataFrame(
-        {
-            "user_id": [first["user_id"]],
-            "song_id": [first["song_id"]],
-            "timestamp": [first["timestamp"]],
-            "duration_sec": pd.array([None if pd.isna(duration) else int(duration)], dtype="Int32"),
-            "received_at": [first["received_at"]],
-        }
-    )
-
+def first_arrivals_stream(stream: DataFrame, retention_hours: int | None = None) -> DataFrame:
+    """Per play that this batch brought (plays equal in user, song, time text and duration,
+    NULL equal to NULL): its first arrival, and whether it ``is_new``.
 
-def _first_of(batches: Iterator[pd.DataFrame]) -> pd.Series | None:
-    first = None
-    for pdf in batches:
-        row = pdf.loc[pdf["received_at"].idxmin()]
-        if first is None or row["received_at"] < first["received_at"]:
-            first = row
-    return first
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = _first_of(batches)
-    if first is not None:
-        state.update((True,))
-        yield _first_arrival_row(first)
-
-
-def _first_arrival_within(retention_ms: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        first = _first_of(batches)
-        if first is not None:
-            state.update((True,))
-            state.setTimeoutTimestamp(max(int(first["_arrival_ms"]) + retention_ms, state.getCurrentWatermarkMs() + 1))
-            yield _first_arrival_row(first)
-
-    return run
-
-
-def dedupe_stream(stream: DataFrame, retention_hours: float | None = None) -> DataFrame:
-    """Each play's first arrival (plays equal in user, song, time text and duration,
-    NULL equal to NULL). A key's state records only that it was seen.
+    A streaming minimum remembers when a play first arrived and in which batch (a batch's
+    ``current_timestamp`` stays the same when the batch is repeated after a stop).
 
     Without ``retention_hours`` every seen play is remembered, which is exact for any
-    resend delay. With it, a play's state is dropped once arrivals have moved
-    ``retention_hours`` past its first arrival (a watermark on arrival time), which
-    bounds the state by the arrival rate; a resend later than that passes again.
+    resend delay. With it, plays are remembered per stretch of arrival time, two stretches
+    for each arrival: a resend up to ``retention_hours`` later shares one with the play's
+    first arrival and is dropped; state older than both is forgotten.
     """
-    if retention_hours is None:
-        return stream.groupBy(*PLAY_KEY).applyInPandasWithState(
-            _first_arrival,
-            outputStructType=PLAYS_SCHEMA,
-            stateStructType=_SEEN_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    arrival = F.col("received_at").cast("timestamp")
-    rows = (
-        stream.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", "0 seconds")
-        .withColumn("_arrival_ms", F.unix_millis("_arrival"))
-    )
-    return rows.groupBy(*PLAY_KEY).applyInPandasWithState(
-        _first_arrival_within(int(retention_hours * 3_600_000)),
-        outputStructType=PLAYS_SCHEMA,
-        stateStructType=_SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    rows = stream.withColumn("_batch", F.current_timestamp())
+    keys = [F.col(c) for c in PLAY_KEY]
+    if retention_hours is not None:
+        rows = rows.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", "0 seconds")
+        keys.append(F.window("_arrival", f"{2 * retention_hours} hours", f"{retention_hours} hours").alias("_stretch"))
+    seen = rows.groupBy(*keys).agg(F.min("received_at").alias("received_at"), F.min("_batch").alias("_first"))
+    return seen.select(*PLAY_KEY, "received_at", (F.col("_first") == F.current_timestamp()).alias("is_new"))
 
 
-def run_append(rows: DataFrame, out_dir: str, checkpoint: str, drain: bool = False) -> None:
-    """Write an append-mode stream to a Parquet file sink (``drain``: see :func:`_run`)."""
-    _run(rows.writeStream.outputMode("append").format("parquet").option("path", out_dir), checkpoint, drain)
+def run_dedupe(arrivals: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Write each play once, in the folder of the batch that brought it first."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        plays = batch.groupBy(*PLAY_KEY).agg(F.min("received_at").alias("received_at"), F.bool_and("is_new").alias("is_new"))
+        plays.where("is_new").drop("is_new").write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
+    _run(arrivals.writeStream.outputMode("update").foreachBatch(write), checkpoint)

@@ -35,7 +35,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Shared storage for jobs that write: only set here because a test session has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 

@@ -3,6 +3,7 @@ brute force or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cadence import jobs
 from cadence.operators.joins import enrich
 from cadence.plans import graph, ml, sampling
+from cadence.sources.tables import PLAYS_SCHEMA
 from tests.oracle import duck
 
 
@@ -193,6 +195,39 @@ def test_genre_forecast_shape(spark, data_dir):
         assert all(r.plays_forecast >= 0 for r in rows)
 
 
+def test_genre_forecast_meets_the_held_out_week(spark, data_dir):
+    tables = _tables(data_dir, "sf0.01")
+    log = enrich(jobs.plays_table(spark, tables), jobs.songs_table(spark, tables), keep=("received_at",))
+    end = log.where("timestamp <= received_at").agg(F.to_date(F.max("timestamp"))).first()[0] - dt.timedelta(days=6)
+    cut = dt.datetime.combine(end, dt.time())
+    fc = ml.genre_plays_forecast(log.where(F.col("received_at") < F.lit(cut))).collect()
+    assert min(r.forecast_date for r in fc) == end
+    actual = log.where((F.col("timestamp") >= F.lit(cut)) & (F.col("timestamp") < F.lit(cut + dt.timedelta(days=7)))).count()
+    assert abs(sum(r.plays_forecast for r in fc) - actual) <= 0.25 * actual
+
+
+def test_songs_played_close_together_share_a_sequence(spark):
+    # One session over three clock hours; a single song falls into the middle hour.
+    times = ["09:50", "09:55", "10:20", "11:00", "11:05", "12:30"]
+    rows = [("u", f"s{i}", f"2026-03-01 {t}:00", 60, dt.datetime(2026, 3, 2)) for i, t in enumerate(times)]
+    plays = spark.createDataFrame(rows, PLAYS_SCHEMA)
+    got = sorted(r.songs for r in ml.play_sentences(plays, gap_seconds=2400, overlap=2).collect())
+    assert got == [["s0", "s1"], ["s0", "s1", "s2"], ["s1", "s2", "s3", "s4"], ["s5"]]
+
+
+def test_stratified_sample_does_not_depend_on_scan_splits(spark, data_dir):
+    tables = _tables(data_dir, "sf0.1")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for size in ("128m", "300k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append(sorted(map(str, jobs.stratified_play_sample(spark, tables).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] and samples[0] == samples[1]
+
+
 def test_collaborative_recommendations_match_brute_force(spark, data_dir):
     tables = _tables(data_dir, "sf0.001")
     plays, songs = jobs.plays_table(spark, tables), jobs.songs_table(spark, tables)
