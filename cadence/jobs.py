@@ -23,6 +23,7 @@ from cadence.plans import (
     listening,
     loads,
     ml,
+    payouts,
     primitives,
     quality,
     recommend,
@@ -237,6 +238,14 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.session_summary(plays_table(spark, tables_dir))
 
 
+def listener_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.listener_weekly_report(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
+def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payouts.artist_payout_shares(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
 # --- raw files and quality ---------------------------------------------------
 
 
@@ -287,6 +296,12 @@ def dedupe_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_delivered_files(lines)
 
 
+def play_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every delivered file gave; plays and rejected lines are loaded as two tables."""
+    work = job_dir(spark, "play_file_load", tables_dir)
+    return quality.load_play_files_once(play_lines_table(spark, tables_dir), f"{work}/plays", f"{work}/quarantine")
+
+
 # --- catalog -----------------------------------------------------------------
 
 
@@ -331,6 +346,18 @@ def enrich_as_of_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def catalog_standard_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog with standard genre and mood labels, written as a table and read back."""
+    path = job_dir(spark, "catalog_standard_labels", tables_dir)
+    write_parquet(catalog.catalog_standard_labels(songs_table(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def catalog_conflicts_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shown = read_table(spark, tables_dir, "shown_songs")
+    return catalog.catalog_conflicts_resolved(songs_table(spark, tables_dir), song_changes_table(spark, tables_dir), shown)
+
+
 # --- recommendations and transitions -----------------------------------------
 
 

@@ -279,3 +279,97 @@ ENRICH_AS_OF_CATALOG_SQL = (
     "FROM p JOIN h ON p.song_id = h.song_id AND (h.valid_from IS NULL OR h.valid_from <= p.ts)\n"
     "  AND (h.valid_to IS NULL OR h.valid_to > p.ts) WHERE p.ts IS NOT NULL"
 )
+
+
+# ---------------------------------------------------------------------------
+# Cleaning.
+# ---------------------------------------------------------------------------
+
+# White space in any script, and hyphens.
+_SPACING = r"[\t-\r\x{85}\p{Z}-]"
+
+
+def catalog_standard_labels(songs: DataFrame) -> DataFrame:
+    """The catalog with one spelling for genres and moods that differ only by case, white
+    space or hyphens: the spelling with most catalog rows, ties by the first in order.
+
+    Labels of nothing but white space and hyphens become NULL. Every row is kept.
+    """
+    out = songs.select(*SONG_COLUMNS)
+    for column in ("genre", "mood"):
+        key = F.lower(F.regexp_replace(column, _SPACING, ""))
+        spellings = songs.groupBy(column).agg(_count("n")).withColumn("_key", key).where("_key != ''")
+        standard = spellings.groupBy("_key").agg(F.min_by(column, F.struct(-F.col("n"), F.col(column))).alias("_standard"))
+        out = out.withColumn("_key", key).join(broadcast_if_small(standard), "_key", "left")
+        out = out.withColumn(column, F.col("_standard")).select(*SONG_COLUMNS)
+    return out
+
+
+CATALOG_STANDARD_LABELS_SQL = r"""
+WITH k AS (SELECT *, lower(regexp_replace(genre, '[\t-\r\x{85}\p{Z}-]', '', 'g')) AS gk,
+             lower(regexp_replace(mood, '[\t-\r\x{85}\p{Z}-]', '', 'g')) AS mk FROM songs),
+g AS (SELECT gk, genre FROM k WHERE gk <> '' GROUP BY gk, genre
+      QUALIFY row_number() OVER (PARTITION BY gk ORDER BY count(*) DESC, genre) = 1),
+m AS (SELECT mk, mood FROM k WHERE mk <> '' GROUP BY mk, mood
+      QUALIFY row_number() OVER (PARTITION BY mk ORDER BY count(*) DESC, mood) = 1)
+SELECT song_id, title, artist, g.genre, m.mood FROM k LEFT JOIN g ON k.gk = g.gk LEFT JOIN m ON k.mk = m.mk
+"""
+
+
+def catalog_conflicts_resolved(songs: DataFrame, changes: DataFrame, shown: DataFrame) -> DataFrame:
+    """One copy for every song id whose catalog rows disagree, and what decided for it.
+
+    The copy closest to the song's last change wins (``change_matches`` equal attributes;
+    none if that was a delete), then the one that players showed for most plays, then the
+    first in order.
+    """
+    copies = songs.select(*SONG_COLUMNS).distinct()
+    disputed = copies.groupBy("song_id").agg(_count("_copies")).where("_copies > 1").select("song_id")
+    disputed = broadcast_if_small(disputed)
+    copies = copies.join(disputed, "song_id", "left_semi")
+
+    last = changes.groupBy("song_id").agg(F.max_by(F.struct("op", *ATTRIBUTES), F.struct("changed_at", "change_id")).alias("_last"))
+    equal = sum((F.col(a).eqNullSafe(F.col("_last")[a]).cast("int") for a in ATTRIBUTES), F.lit(0))
+    matches = F.when(F.col("_last.op") != "delete", equal).otherwise(F.lit(0))
+    copies = copies.join(last, "song_id", "left").select(*SONG_COLUMNS, matches.alias("change_matches"))
+
+    seen = shown.join(disputed, "song_id", "left_semi").groupBy(*SONG_COLUMNS).agg(F.countDistinct("report_id").alias("plays"))
+    c, v = copies.alias("c"), seen.alias("v")
+    same = F.col("c.song_id") == F.col("v.song_id")
+    for a in ATTRIBUTES:
+        same &= F.col(f"c.{a}").eqNullSafe(F.col(f"v.{a}"))
+    scored = c.join(v, same, "left").select("c.*", F.coalesce("v.plays", F.lit(0)).cast("bigint").alias("plays"))
+
+    best_first = Window.partitionBy("song_id").orderBy(
+        F.desc("change_matches"), F.desc("plays"), *(F.asc_nulls_last(a) for a in ATTRIBUTES)
+    )
+    decided = (
+        F.when(F.lead("change_matches").over(best_first) < F.col("change_matches"), "change")
+        .when(F.lead("plays").over(best_first) < F.col("plays"), "plays")
+        .otherwise("order")
+    )
+    ranked = scored.withColumn("decided_by", decided).withColumn("_r", F.row_number().over(best_first))
+    return ranked.where("_r = 1").drop("_r")
+
+
+CATALOG_CONFLICTS_RESOLVED_SQL = """
+WITH c AS (SELECT * FROM (SELECT DISTINCT song_id, title, artist, genre, mood FROM songs)
+           QUALIFY count(*) OVER (PARTITION BY song_id) > 1),
+l AS (SELECT * FROM (SELECT DISTINCT * FROM song_changes)
+      QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY changed_at DESC, change_id DESC) = 1),
+s AS (SELECT c.*, CASE WHEN l.op <> 'delete' THEN CAST(c.title IS NOT DISTINCT FROM l.title AS INTEGER)
+          + CAST(c.artist IS NOT DISTINCT FROM l.artist AS INTEGER) + CAST(c.genre IS NOT DISTINCT FROM l.genre AS INTEGER)
+          + CAST(c.mood IS NOT DISTINCT FROM l.mood AS INTEGER) ELSE 0 END AS change_matches,
+        (SELECT count(DISTINCT report_id) FROM shown_songs v WHERE v.song_id = c.song_id AND v.title IS NOT DISTINCT FROM c.title
+          AND v.artist IS NOT DISTINCT FROM c.artist AND v.genre IS NOT DISTINCT FROM c.genre
+          AND v.mood IS NOT DISTINCT FROM c.mood) AS plays
+      FROM c LEFT JOIN l ON c.song_id = l.song_id),
+r AS (SELECT *, rank() OVER (PARTITION BY song_id ORDER BY change_matches DESC) AS by_change,
+        rank() OVER (PARTITION BY song_id ORDER BY change_matches DESC, plays DESC) AS by_plays FROM s),
+t AS (SELECT *, count(*) FILTER (by_change = 1) OVER (PARTITION BY song_id) AS tied_change,
+        count(*) FILTER (by_plays = 1) OVER (PARTITION BY song_id) AS tied_plays FROM r)
+SELECT song_id, title, artist, genre, mood, change_matches, plays,
+       CASE WHEN tied_change = 1 THEN 'change' WHEN tied_plays = 1 THEN 'plays' ELSE 'order' END AS decided_by
+FROM t QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY change_matches DESC, plays DESC, title NULLS LAST,
+                                  artist NULLS LAST, genre NULLS LAST, mood NULLS LAST) = 1
+"""

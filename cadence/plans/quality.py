@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from cadence.functions.time import parse_play_time, play_time_is_valid
 from cadence.operators.joins import broadcast_if_small
-from cadence.sources.play_lines import SCAN_PLAY_FILES_SQL, scan_play_files
+from cadence.sources.play_lines import (
+    SCAN_PLAY_FILES_SQL,
+    SQL_LINES,
+    classify_play_lines,
+    load_play_files,
+    scan_play_files,
+)
+from cadence.sources.storage import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -169,3 +176,36 @@ def load_unique_play_files(lines: DataFrame) -> DataFrame:
     """Accepted plays of raw files, with repeated deliveries of a file loaded once."""
     copies = dedupe_delivered_files(lines).select("file_name")
     return scan_play_files(lines.join(copies, "file_name", "left_anti"))
+
+
+def load_play_files_once(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Load raw files into a play table, each file's content once; one row per file.
+
+    Accepted plays and rejected lines (with their reason) of every file that repeats no
+    other are written as two tables, each replaced whole, so a rerun adds nothing. The
+    report counts every file's lines by kind and names the loaded file it is a copy of.
+    """
+    copies = cut_lineage(dedupe_delivered_files(lines), lines.sparkSession)
+    copies = broadcast_if_small(copies.select("file_name", F.col("kept_file").alias("copy_of")))
+    load_play_files(lines.join(copies, "file_name", "left_anti"), accepted_path, quarantine_path)
+
+    def lines_of(status: str, name: str) -> F.Column:
+        return F.count_if(F.col("status") == status).alias(name)
+
+    files = classify_play_lines(lines).groupBy("file_name").agg(
+        lines_of("accepted", "accepted"), lines_of("quarantined", "rejected"), lines_of("skipped", "skipped")
+    )
+    loaded = F.when(F.col("copy_of").isNull(), F.col("accepted")).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows")
+    return files.join(copies, "file_name", "left").select("file_name", "copy_of", "accepted", "rejected", "skipped", loaded)
+
+
+PLAY_FILE_LOAD_SQL = SQL_LINES + """
+, b AS (SELECT file_name, count(*) AS lines, string_agg(line_no || ':' || line, chr(10) ORDER BY line_no) AS body
+        FROM play_lines GROUP BY file_name),
+k AS (SELECT file_name, lines, min(file_name) OVER (PARTITION BY lines, body) AS kept FROM b),
+n AS (SELECT file_name, count(*) FILTER (reason IS NULL) AS accepted, count(reason) AS rejected FROM r GROUP BY file_name)
+SELECT file_name, nullif(kept, file_name) AS copy_of, coalesce(accepted, 0) AS accepted, coalesce(rejected, 0) AS rejected,
+       lines - coalesce(accepted, 0) - coalesce(rejected, 0) AS skipped,
+       CASE WHEN kept = file_name THEN coalesce(accepted, 0) ELSE 0 END AS loaded_rows
+FROM k LEFT JOIN n USING (file_name)
+"""

@@ -108,7 +108,7 @@ def load_play_files(lines: DataFrame, accepted_path: str, quarantine_path: str)
     quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
 
 
-_SQL_LINES = """
+SQL_LINES = """
 WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS t0 FROM play_lines),
 c AS (SELECT *, CASE WHEN line_no = 1 AND starts_with(t0, chr(65279)) THEN substr(t0, 2) ELSE t0 END AS t FROM l),
 s AS (SELECT *, list_transform(string_split(t, ','), lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"')
@@ -123,12 +123,12 @@ r AS (SELECT *, CASE
              THEN 'bad_duration' END AS reason FROM s)
 """
 
-SCAN_PLAY_FILES_SQL = _SQL_LINES + """
+SCAN_PLAY_FILES_SQL = SQL_LINES + """
 SELECT file_name, line_no, f[1] AS user_id, f[2] AS song_id, strptime(f[3], '%Y-%m-%d %H:%M:%S') AS "timestamp",
        CASE WHEN f[4] = '' THEN NULL ELSE CAST(f[4] AS INTEGER) END AS duration_sec
 FROM r WHERE reason IS NULL
 """
 
-QUARANTINE_PLAY_LINES_SQL = _SQL_LINES + """
+QUARANTINE_PLAY_LINES_SQL = SQL_LINES + """
 SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
 """

@@ -1,4 +1,4 @@
-"""Declared schemas of the four input tables and a Parquet reader that enforces them.
+"""Declared schemas of the input tables and a Parquet reader that enforces them.
 
 Schemas are declared, never inferred: a reader that infers types from one file can
 silently change an analysis when a later file differs.
@@ -52,11 +52,25 @@ SONG_CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+SHOWN_SONGS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("song_id", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("artist", T.StringType()),
+        T.StructField("genre", T.StringType()),
+        T.StructField("mood", T.StringType()),
+        T.StructField("shown_at", T.TimestampNTZType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "plays": PLAYS_SCHEMA,
     "songs": SONGS_SCHEMA,
     "play_lines": PLAY_LINES_SCHEMA,
     "song_changes": SONG_CHANGES_SCHEMA,
+    "shown_songs": SHOWN_SONGS_SCHEMA,
 }
 
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("plays", "songs", "play_lines", "song_changes")
+TABLES = ("plays", "songs", "play_lines", "song_changes", "shown_songs")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

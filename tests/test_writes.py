@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadence import jobs
 from cadence.operators.joins import enrich
-from cadence.plans import catalog, listening, loads, recommend, report
+from cadence.plans import catalog, listening, loads, quality, recommend, report
 from cadence.sources import csv as csv_io
 from cadence.sources.play_lines import classify_play_lines, load_play_files
 from cadence.sources.sinks import write_json
@@ -199,3 +199,15 @@ def test_catalog_key_check_warns(spark, data_dir, caplog):
     songs = jobs.songs_table(spark, _tables(data_dir))
     expected = duck(_tables(data_dir)).sql("SELECT count(*) FROM (SELECT song_id FROM songs GROUP BY 1 HAVING count(*) > 1)").fetchall()[0][0]
     assert catalog.check_catalog_keys(songs) == expected
+
+
+def test_play_files_load_once(spark, scratch_dir):
+    # Made-up delivery: b repeats a, c is a file of its own with a rejected line.
+    play = "u1,s1,2026-03-01 10:00:00,60"
+    rows = [("a", 1, play), ("b", 1, play), ("c", 1, play), ("c", 2, "u1,s1,soon,60"), ("c", 3, "# end")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    for _ in range(2):
+        report = quality.load_play_files_once(lines, f"{scratch_dir}/plays", f"{scratch_dir}/bad")
+        assert sorted(map(tuple, report.collect())) == [("a", None, 1, 0, 0, 1), ("b", "a", 1, 0, 0, 0), ("c", None, 1, 1, 1, 1)]
+        assert sorted(r.file_name for r in spark.read.parquet(f"{scratch_dir}/plays").collect()) == ["a", "c"]
+        assert [r.reason for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == ["bad_timestamp"]
