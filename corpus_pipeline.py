@@ -29,9 +29,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near duplicates, the document with the smallest doc_id.
 
+    Texts are near duplicates if they have 80% of their five-word sequences in common.
     Documents without doc_id stay. Of rows that are equal in doc_id and text, one stays.
     """
-    groups, _ = stored(ngram_join.near_duplicates(docs), "groups")
+    groups, _ = stored(ngram_join.near_duplicates(docs, words=5, percent=80), "groups")
     dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
     kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
     repeated, _ = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")

@@ -9,15 +9,16 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cadence.llm import ngram_join
 from cadence.sources.tables import table_path
 
 
-def plain_groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+def plain_groups(rows: list[tuple[int, str | None]], size: int = 4, percent: int = 85) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc_id, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = {tuple(words[i : i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
+        sets[doc_id] = {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
     group = {d: d for d in sets}
 
     def root(d: int) -> int:
@@ -28,10 +29,10 @@ def plain_groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int
     ids = sorted(sets, key=lambda d: len(sets[d]))
     for i, a in enumerate(ids):
         for b in ids[i + 1 :]:
-            if 100 * len(sets[a]) < 85 * len(sets[b]):
+            if 100 * len(sets[a]) < percent * len(sets[b]):
                 break
             common = len(sets[a] & sets[b])
-            if common and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+            if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
     return {d: (len(sets[d]), root(d)) for d in sets}
@@ -65,6 +66,25 @@ def test_groups_equal_all_pairs(spark, data_dir, monkeypatch, few, block):
         assert found == plain_groups([tuple(r) for r in documents.select("doc_id", "text").collect()])
 
 
+@pytest.mark.parametrize("few, block", [(64, 2_000_000), (2, 300)])
+def test_groups_of_other_lengths_and_similarities(spark, monkeypatch, few, block):
+    monkeypatch.setattr(ngram_join, "FEW", few)
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    rows = list(enumerate(made_texts(few)))
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=80)
+    groups = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
+    assert groups == plain_groups(rows, 5, 80)
+    assert {d: g for d, (_, g) in groups.items()} != {d: g for d, (_, g) in plain_groups(rows).items()}
+
+
+def test_corpus_drops_copies_with_a_few_edits(spark):
+    # 50 words with one changed: 41 of 51 five-word sequences are common, and 43 of 51 of four.
+    words = [f"w{i}" for i in range(50)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "other", *words[21:]])), (3, "something else")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_tree_finds_what_comparing_all_finds():
     rng = np.random.default_rng(1)
     for _ in range(60):
