@@ -30,16 +30,21 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Of every group of near duplicates, the document with the smallest doc_id.
 
     Texts are near duplicates if they have 80% of their five-word sequences in common.
-    Documents without doc_id stay. Of rows that are equal in doc_id and text, one stays.
+    Documents without doc_id stay. Where a doc_id repeats, each of its texts is judged by
+    itself; of those that are equal or near duplicates, one stays.
     """
-    groups, _ = stored(ngram_join.near_duplicates(docs, words=5, percent=80), "groups")
+    groups, _ = stored(ngram_join.grouped(docs, words=5, percent=80), "groups")
     dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
     kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
     repeated, _ = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
     repeated = broadcast_if_small(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    firsts = groups.where("component_id = doc_id").join(repeated, "doc_id", "left_semi")
+    firsts = firsts.groupBy("doc_id", F.coalesce("group", "text_hash")).agg(F.min("text_hash").alias("text_hash"))
+    several = docs.join(repeated, "doc_id", "left_semi")
+    same = (several["doc_id"] == firsts["doc_id"]) & (F.xxhash64(several["text"]) == firsts["text_hash"])
+    once = several.join(broadcast_if_small(firsts), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 

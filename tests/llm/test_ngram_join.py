@@ -85,6 +85,15 @@ def test_corpus_drops_copies_with_a_few_edits(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
 
 
+def test_corpus_judges_each_text_of_a_repeated_id(spark):
+    long = [f"w{i}" for i in range(90)]
+    near = [" ".join(long), " ".join([*long, "more"])]
+    rows = [(3, "a b c d e f"), (7, "a b c d e f"), (7, "g h i j k l"), (7, "g h i j k l"), (7, None), (8, near[0]), (8, near[1]), (9, near[0]), (None, "a b c d e f")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    found = [(r["doc_id"], "near" if r["text"] in near else r["text"]) for r in kept.collect()]
+    assert sorted(found, key=str) == [(3, "a b c d e f"), (7, "g h i j k l"), (7, None), (8, "near"), (None, "a b c d e f")]
+
+
 def test_tree_finds_what_comparing_all_finds():
     rng = np.random.default_rng(1)
     for _ in range(60):
