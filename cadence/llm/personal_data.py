@@ -107,15 +107,14 @@ def _of_kind(kind: int):
 def trusted_patterns(documents: DataFrame, rows: DataFrame, rounds: int = 3, trust: float = 0.5, support: int = 3) -> DataFrame:
     """(before): words that introduce identifiers, learned from the corpus.
 
-    A word takes part if it stands before at least ``support`` different instances, one of
-    them a seed. In each round a word's trust is the sum of its instances' trust, by
+    A word takes part if it stands before at least ``support`` different instances. One that
+    stands before no seed gains trust by instances that trusted words introduce elsewhere. In each round a word's trust is the sum of its instances' trust, by
     occurrence, over all its occurrences in the corpus; an instance's is that of the most
     trusted word before it, or 1 for a seed. Words of at least ``trust`` are returned.
     """
     links = rows.select(F.explode("spans").alias("s")).where("s.before != ''").groupBy("s.before", "s.value")
     links, _ = stored(links.agg(F.count("*").alias("n"), F.max((F.col("s.kind") < 4).cast("double")).alias("seed")), "links")
-    enough = links.groupBy("before").agg(F.count("*").alias("values"), F.max("seed").alias("seeded"))
-    words = enough.where((F.col("values") >= support) & (F.col("seeded") > 0)).select("before")
+    words = links.groupBy("before").agg(F.count("*").alias("values")).where(F.col("values") >= support).select("before")
     words, _ = stored(words, "words")
     spoken = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]++"), F.lit(0)))
     totals = documents.select(spoken.alias("before")).join(broadcast_if_small(words), "before").groupBy("before")
