@@ -4,7 +4,7 @@ Three patterns find credentials that announce themselves: an assignment to a tel
 an access key with its known prefix, and a long hexadecimal value. What they find serves
 as labelled examples: their values, as sequences of character classes, form a prefix tree
 whose statistically compatible states are merged into a probabilistic automaton. Every
-other long token with a digit is then scored by how much likelier it is as a credential of
+other long token is then scored by how much likelier it is as a credential of
 that format than as ordinary text of the corpus.
 """
 
@@ -27,7 +27,7 @@ from cadence.llm.frames import stored
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "format")
 # Character classes of the automaton: digits, hexadecimal letters, other letters, marks.
 CLASSES = str.maketrans({c: k for k, cs in {"0": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in cs} | dict.fromkeys("+/_.=-", "-"))
