@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import credentials, decontaminate, language, mixing, ngram_join, personal_data, quality, token_store, vector_search
+from cadence.llm import centroids, credentials, decontaminate, language, mixing, ngram_join, personal_data, quality, token_store, vector_search
 from cadence.llm.frames import new_folder, stored
 from cadence.sources.tables import table_path
 
@@ -32,6 +32,12 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components."""
+    vectors = vector_search.scaled(table(spark, tables_dir, "embeddings").where(F.size("embedding") == 64), 1024)
+    return centroids.clusters(vectors, k=8, rounds=10)
+
+
 def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as a token store; per document, where its ids start, how many they
     are and their checksum, as read back from the store."""

@@ -20,19 +20,22 @@ from cadence.llm.frames import drop_folder, new_folder, stored
 # Queries broadcast at once, and candidates whose scores are held at once.
 QUERY_ROWS = 20_000
 BLOCK_ROWS = 16_384
-# Beyond this weight, sums of products could leave the range of 64-bit integers.
-LARGEST_WEIGHT = 1 << 26
+# A vector's sum of squares stays below this, so that no inner product or squared distance of
+# two vectors leaves the range of 64-bit integers.
+LARGEST_SQUARE = float(1 << 60)
 
 
 def scaled(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, weights): each component as floor(scale * x).
 
-    Leaves out rows without vec_id, and vectors that are null or hold a null, non-finite
-    or larger component than ``LARGEST_WEIGHT`` after scaling.
+    Leaves out rows without vec_id, and vectors that are null or hold a null or non-finite
+    component. A vector whose products could leave the range of 64-bit integers is an error.
     """
     weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST_WEIGHT, F.lit(False)))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fits).select("vec_id", weights.alias("weights"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + F.pow(F.floor(x.cast("double") * scale).cast("double"), F.lit(2.0)))
+    checked = F.when(square < LARGEST_SQUARE, weights).otherwise(F.raise_error(F.concat(F.lit("components too large to search: vector "), F.col("vec_id"))))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select("vec_id", checked.alias("weights"))
 
 
 def postings(rows: list[np.ndarray]) -> list[tuple[np.ndarray | slice, np.ndarray]]:
