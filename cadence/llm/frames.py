@@ -78,6 +78,16 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return numbers, starts, words
 
 
+def count_bytes(texts: pa.Array, kinds: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each text's size in bytes, and how many of them are of each kind, a kind being a table
+    of 256 flags. ``texts`` has no nulls."""
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    data = np.frombuffer(b"".join(pc.cast(texts, pa.binary()).to_pylist()), np.uint8)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    sums = (np.concatenate([[0], np.cumsum(kind[data], dtype=np.int64)]) for kind in kinds)
+    return sizes, [np.diff(total[bounds]) for total in sums]
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``start, start + 1, ...`` of every run, one run after another."""
     ends = np.cumsum(lengths)

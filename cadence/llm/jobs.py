@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import centroids, credentials, decontaminate, language, mixing, ngram_join, personal_data, quality, token_store, vector_search
+from cadence.llm import centroids, credentials, decontaminate, language, line_labels, mixing, ngram_join, personal_data, quality, token_store, vector_search
 from cadence.llm.frames import new_folder, stored
 from cadence.sources.tables import table_path
 
@@ -65,6 +65,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", "host", "path", "text_odds", "site_odds", "p_good", (F.col("p_good") >= 0.5).alias("keep"))
 
 
+def content_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule figures of every document, and whether it is kept: it breaks no rule, and most of
+    its words stand in lines of content."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = line_labels.fit(documents, table(spark, tables_dir, "labels"))
+    rows = documents.select("doc_id", line_labels.judge("text", model).alias("found")).select("doc_id", "found.*")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("content") >= 0.5))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content")
+
+
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the evidence."""
     found = decontaminate.with_leaks(table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "benchmark"), "leaks")
