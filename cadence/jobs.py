@@ -19,6 +19,7 @@ from cadence.operators.joins import enrich
 from cadence.plans import (
     activity,
     catalog,
+    forecasts,
     graph,
     listening,
     loads,
@@ -28,11 +29,12 @@ from cadence.plans import (
     quality,
     recommend,
     report,
+    same_songs,
     sampling,
 )
 from cadence.sources.sinks import write_json, write_parquet
 from cadence.sources import play_lines
-from cadence.sources.storage import job_dir
+from cadence.sources.storage import cut_lineage, job_dir
 from cadence.sources.tables import read_table
 
 
@@ -444,6 +446,24 @@ def collaborative_recommendations(spark: SparkSession, tables_dir: str) -> DataF
     return ml.collaborative_recommendations(spark, plays_table(spark, tables_dir), songs_table(spark, tables_dir))
 
 
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.churn_risk(plays_table(spark, tables_dir))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations and whether they were played. The share that was, and that of the most
+    popular songs, are written beside them as JSON (``recommendation_backtest_report``)."""
+    plays = plays_table(spark, tables_dir)
+    recommended = forecasts.recommendations(plays, songs_table(spark, tables_dir))
+    suited, popular = (cut_lineage(forecasts.with_outcome(r, plays), spark) for r in recommended)
+    written(spark, tables_dir, "recommendation_backtest_report", forecasts.outcome_report(suited, popular))
+    return suited
+
+
+def same_song_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return same_songs.same_song_groups(songs_table(spark, tables_dir))
+
+
 # --- single relational steps ---------------------------------------------------
 
 

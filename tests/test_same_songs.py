@@ -6,7 +6,6 @@ import os
 import random
 import unicodedata
 
-
 from cadence.plans.same_songs import same_song_groups
 from cadence.sources.tables import read_table
 
