@@ -2,19 +2,26 @@
 
 The items are indexed by word. Every passage of every document is a query to that index:
 items are scored by BM25, and those that reach a share of the score that their own text
-would get are candidates. Bounds keep the work small. Of each item, the words with the
-least weight can't lift a passage over half of its threshold; passages that don't get the
-other half from the item's remaining words are dropped by one pass of array arithmetic.
-For the others, the index is read by blocks of items, and blocks whose highest scores
-can't reach a threshold are skipped. Candidates are then verified: both the question and the answer of an item
-(its last sentence) must appear in the passage as sequences of words.
+would get are candidates. Each item's weights are divided by the score that it must reach, so
+that every item's threshold is 1.
+
+Two bounds keep the work small. Of each item, the words with the least weight can't lift a
+passage over one half; passages that don't get the other half from the item's remaining words
+are dropped by one pass of array arithmetic. For the others, the words' postings are read side
+by side in item order: the pivot is the first item at which the words' highest weights can add
+up to 1, earlier items are skipped, and so are blocks whose own highest weights can't reach it.
+Candidates are then verified: both the question and the answer of an item (its last sentence)
+must appear in the passage as sequences of words.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +29,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.frames import ragged, split_words, text_slices
+from cadence.llm.frames import ragged, split_words, stored, text_slices
 
 BLOCK_ITEMS = 64
 # Items indexed at once; a larger benchmark takes several passes over the documents.
 INDEX_ITEMS = 50_000
+# Pieces of text whose words a worker remembers.
+KNOWN_PIECES = 300_000
 MARKS = re.compile(r"[\W_]+")
-SENTENCE = re.compile(r"(?<=[.?!])\s+")
+SENTENCE = re.compile(r"(?<=[.?!])\s+|(?<=[。？！])\s*")
+# Scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han): each letter is a word.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{SPACELESS}]|[^{SPACELESS}]+")
+ROUNDING = 1e-9
 LEAKS = "array<struct<item_id:long,score:double,question:double,answer:double>>"
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words without marks."""
-    return [w for w in (MARKS.sub("", p) for p in text.lower().split()) if w]
+    """Words in one case and without marks, which white space of any kind separates."""
+    if text.isascii() and text.isalnum():
+        return [text.lower()]
+    return [w for piece in text.casefold().split() for w in WORD.findall(MARKS.sub("", piece))]
 
 
 def runs(words: list, length: int = 3) -> set[tuple]:
@@ -43,54 +58,73 @@ def runs(words: list, length: int = 3) -> set[tuple]:
     return set(zip(*(words[i:] for i in range(length)))) if length else set()
 
 
+@dataclass
+class Benchmark:
+    """What weights depend on: the number of all items, their mean and greatest length in
+    words, and of each word the number of items that have it."""
+
+    items: int
+    mean: float
+    longest: int
+    holders: dict[str, int]
+
+
 class Index:
-    """Impact-ordered postings of items with block maxima, in item order."""
+    """Postings of items in item order, with the highest weight of each word and block."""
 
-    def __init__(self, items: list[tuple[int, str]], share: float, k1: float = 1.2, b: float = 0.75):
-        texts = [(i, words_of(t or "")) for i, t in items]
-        texts = [(i, t, words) for (i, words), (_, t) in zip(texts, items) if words]
-        self.items = [i for i, _, _ in texts]
-        self.longest = max((len(w) for _, _, w in texts), default=1)
+    def __init__(self, items: list[tuple[int, str]], benchmark: Benchmark, share: float, k1: float = 1.2, b: float = 0.75):
+        texts = [(i, t, words) for i, t in items if (words := words_of(t or ""))]
+        self.items, self.share, self.longest = [i for i, _, _ in texts], share, benchmark.longest
+        self.numbers = {word: n for n, word in enumerate(dict.fromkeys(w for _, _, words in texts for w in words))}
+        self.known: dict[str, list[int]] = {}
         self.parts = []
-        mean = sum(len(w) for _, _, w in texts) / max(len(texts), 1)
-        holders: dict[str, dict[int, int]] = defaultdict(dict)
+        # Of each word: items, and weights on them.
+        self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.numbers]
+        essential, least_essential = [], []
         for number, (_, text, words) in enumerate(texts):
-            *question, answer = SENTENCE.split(text.strip())
-            parts = words_of(" ".join(question)), words_of(answer)
-            self.parts.append(tuple(runs(p or words) for p in parts))
-            for word in words:
-                holders[word][number] = holders[word].get(number, 0) + 1
-        self.numbers = {word: n for n, word in enumerate(holders)}
-        # Of each word: by block of items, the highest impact and the impact on each item.
-        self.postings: list[dict[int, tuple[float, dict[int, float]]]] = []
-        own = np.zeros(len(texts))
-        for found in holders.values():
-            idf = np.log(1 + (len(texts) - len(found) + 0.5) / (len(found) + 0.5))
-            blocks: dict[int, dict[int, float]] = defaultdict(dict)
-            for i, n in found.items():
-                blocks[i // BLOCK_ITEMS][i] = idf * n * (k1 + 1) / (n + k1 * (1 - b + b * len(texts[i][2]) / mean))
-                own[i] += blocks[i // BLOCK_ITEMS][i]
-            self.postings.append({k: (max(v.values()), v) for k, v in blocks.items()})
-        self.least = share * own
-        self.own = own
-        # Essential words of each item, as (word, item, impact) by word, and what they must add up to.
-        essential, self.least_essential = [], self.least.copy()
-        impacts: list[list[tuple[float, int]]] = [[] for _ in texts]
-        for term, blocks in enumerate(self.postings):
-            for _, held in blocks.values():
-                for item, impact in held.items():
-                    impacts[item].append((impact, term))
-        for item, held in enumerate(impacts):
-            for impact, term in sorted(held):
-                if self.least_essential[item] - impact >= self.least[item] / 2:
-                    self.least_essential[item] -= impact
+            *question, answer = [s for s in SENTENCE.split(text.strip()) if words_of(s)] or [text]
+            parts = self.terms_of(" ".join(question)), self.terms_of(answer)
+            self.parts.append(tuple(runs(p or self.terms_of(text)) for p in parts))
+            weights = {}
+            for word, n in Counter(words).items():
+                rarity = np.log(1 + (benchmark.items - benchmark.holders[word] + 0.5) / (benchmark.holders[word] + 0.5))
+                weights[self.numbers[word]] = rarity * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / benchmark.mean))
+            least = share * sum(weights.values())
+            light = 0.0  # what the lightest words add, as long as that is no more than one half
+            for weight, term in sorted((w / least, t) for t, w in weights.items()):
+                self.postings[term][0].append(number)
+                self.postings[term][1].append(weight)
+                if light + weight <= 0.5:
+                    light += weight
                 else:
-                    essential.append((term, item, impact))
+                    essential.append((term, number, weight))
+            least_essential.append(1 - light)
+        self.highest = [max(weights) for _, weights in self.postings]
+        self.block_highest: list[dict[int, float]] = []
+        for holders, weights in self.postings:
+            highest: dict[int, float] = defaultdict(float)
+            for item, weight in zip(holders, weights):
+                highest[item // BLOCK_ITEMS] = max(highest[item // BLOCK_ITEMS], weight)
+            self.block_highest.append(dict(highest))
         essential.sort()
         self.essential_item = np.array([i for _, i, _ in essential], np.int64)
-        self.essential_impact = np.array([x for _, _, x in essential])
+        self.essential_weight = np.array([x for _, _, x in essential])
         self.essential_count = np.bincount([t for t, _, _ in essential], minlength=len(self.postings) + 1)
         self.essential_first = np.cumsum(self.essential_count) - self.essential_count
+        self.least_essential = np.array(least_essential)
+
+    def terms_of(self, text: str) -> list[int]:
+        """The numbers of a text's words; -1 for words that no item has."""
+        return [self.numbers.get(w, -1) for w in words_of(text)]
+
+    def terms_of_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """:meth:`terms_of` for texts that are likely to come again."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {}
+        for piece in pieces:
+            if piece not in self.known:
+                self.known[piece] = self.terms_of(piece)
+        return [self.known[piece] for piece in pieces]
 
     def promising(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of half passages numbered by ``places``, those that start a passage (two halves in a
@@ -99,46 +133,63 @@ class Index:
         rows = ragged(self.essential_first[terms], counts)
         width = max(len(self.items), 1)
         keys, inverse = np.unique(np.repeat(places, counts) * width + self.essential_item[rows], return_inverse=True)
-        sums = np.bincount(inverse, self.essential_impact[rows], minlength=len(keys))
+        sums = np.bincount(inverse, self.essential_weight[rows], minlength=len(keys))
         found = []
         for step in (width, -width):  # with the half after it, and with the one before it
             other = np.minimum(np.searchsorted(keys, keys + step), max(len(keys) - 1, 0))
             both = sums + np.where(keys[other] == keys + step, sums[other], 0.0)
-            enough = both >= self.least_essential[keys % width] - 1e-9
+            enough = both >= self.least_essential[keys % width] - ROUNDING
             found.append(keys[enough] // width - (step < 0))
         return np.unique(np.concatenate(found))
 
     def search(self, terms: list[int]) -> list[tuple[int, float]]:
-        """(item number, score) of the items that reach their threshold for these words."""
-        bounds: dict[int, float] = defaultdict(float)
-        for term in terms:
-            for block, (highest, _) in self.postings[term].items():
-                bounds[block] += highest
+        """(item number, weight) of the items whose weights for these distinct words add up to 1."""
         found = []
-        for block, rest in bounds.items():
-            least = self.least[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS].min() - 1e-9
-            if rest < least:
-                continue
-            scores: dict[int, float] = {}
-            held = [self.postings[t][block] for t in terms if block in self.postings[t]]
-            for highest, impacts in sorted(held, key=lambda p: -p[0]):
-                # An item first met now gets no more than this and the remaining words add.
-                fresh = rest >= least
-                rest -= highest
-                for item, impact in impacts.items():
-                    if fresh or item in scores:
-                        scores[item] = scores.get(item, 0.0) + impact
-            found += [(i, s) for i, s in scores.items() if s >= self.least[i] - 1e-9]
+        # Of each word: the item that its postings have come to, its place there, the word.
+        cursors = [(self.postings[t][0][0], 0, t) for t in terms]
+        while cursors:
+            cursors.sort()
+            bound, last = 0.0, 0
+            while last < len(cursors) and (bound := bound + self.highest[cursors[last][2]]) < 1 - ROUNDING:
+                last += 1
+            if last == len(cursors):
+                break
+            pivot = cursors[last][0]
+            while last + 1 < len(cursors) and cursors[last + 1][0] == pivot:
+                last += 1
+            block = pivot // BLOCK_ITEMS
+            if sum(self.block_highest[t].get(block, 0.0) for _, _, t in cursors[: last + 1]) < 1 - ROUNDING:
+                # No item can reach it before the next block, or before another word joins in.
+                target = min([(block + 1) * BLOCK_ITEMS, *(item for item, _, _ in cursors[last + 1 : last + 2])])
+            elif cursors[0][0] < pivot:
+                target = pivot
+            else:
+                weight = sum(self.postings[t][1][at] for _, at, t in cursors[: last + 1])
+                if weight >= 1 - ROUNDING:
+                    found.append((pivot, weight))
+                target = pivot + 1
+            moved = []
+            for item, at, term in cursors[: last + 1]:
+                if item < target:
+                    holders = self.postings[term][0]
+                    at = bisect_left(holders, target, at)
+                    if at == len(holders):
+                        continue
+                    item = holders[at]
+                moved.append((item, at, term))
+            cursors = moved + cursors[last + 1 :]
         return found
 
 
 def leaks_in(texts: pa.Array, index: Index, overlap: float) -> list[dict[int, tuple[float, float, float]]]:
     """For each text, the items found in it: score as a share of the item's own, and the
     shares of the question's and the answer's word sequences."""
-    numbers, starts, words = split_words(texts)
-    plain = [MARKS.sub("", w.lower()) for w in words]
-    terms = np.fromiter((index.numbers.get(w, -1) for w in plain), np.int64, len(plain))[numbers]
-    empty = np.fromiter((not w for w in plain), bool, len(plain))[numbers]
+    numbers, starts, pieces = split_words(texts)
+    words = index.terms_of_pieces(pieces)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    pool = np.fromiter(chain.from_iterable(words), np.int64, int(sizes.sum()))
+    terms = pool[ragged((np.cumsum(sizes) - sizes)[numbers], sizes[numbers])]
+    starts = np.concatenate([[0], np.cumsum(sizes[numbers])])[starts]
     half = index.longest
     # Passages of two halves overlap by one, so an item lies whole in one of them. Between
     # texts, one number is left free.
@@ -150,13 +201,11 @@ def leaks_in(texts: pa.Array, index: Index, overlap: float) -> list[dict[int, tu
     for place in index.promising(terms, places).tolist():
         text = int(np.searchsorted(first_half, max(place, 0), "right")) - 1
         first = max(starts[text] + (place - first_half[text]) * half, starts[text])
-        last = min(first + 2 * half, starts[text + 1])
-        present = [t for t in dict.fromkeys(terms[first:last].tolist()) if t >= 0]
-        for item, score in index.search(present):
-            passage = [plain[n] for n, e in zip(numbers[first:last].tolist(), empty[first:last].tolist()) if not e]
+        passage = terms[first : min(first + 2 * half, starts[text + 1])].tolist()
+        for item, weight in index.search([t for t in dict.fromkeys(passage) if t >= 0]):
             shares = [len(part & runs(passage, len(next(iter(part))))) / len(part) for part in index.parts[item]]
             if min(shares) >= overlap:
-                found[text][item] = max(found[text].get(item, (0.0, 0.0, 0.0)), (score / index.own[item], *shares))
+                found[text][item] = max(found[text].get(item, (0.0, 0.0, 0.0)), (weight * index.share, *shares))
     return found
 
 
@@ -183,12 +232,20 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, name: str, share: flo
     Items without words, or without id, are never found.
     """
     spark = documents.sparkSession
-    items = benchmark.where("item_id is not null").select("item_id", "text")
-    groups = max(1, -(-items.count() // INDEX_ITEMS))
+    words = F.arrow_udf(lambda texts: pa.array([words_of(t or "") for t in texts.to_pylist()], pa.list_(pa.string())), "array<string>")
+    items, _ = stored(benchmark.where("item_id is not null").select("item_id", "text", words("text").alias("words")).where(F.size("words") > 0), "items")
+    size = F.size("words")
+    count, mean, longest = items.agg(F.count("*"), F.avg(size), F.max(size)).first()
+    groups = max(1, -(-count // INDEX_ITEMS))
+    items = items.withColumn("group", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)))
+    held = items.select("group", F.explode(F.array_distinct("words")).alias("word"))
+    holders, _ = stored(held.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("group").alias("groups")), "holders")
     parts = []
     for group in range(groups):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text")
-        shared = spark.sparkContext.broadcast(Index([tuple(r) for r in chosen.collect()], share))
+        chosen = items.where(F.col("group") == group).select("item_id", "text").orderBy("item_id", "text").collect()
+        known = {r["word"]: r["n"] for r in holders.where(F.array_contains("groups", F.lit(group).cast("long"))).collect()}
+        index = Index([tuple(r) for r in chosen], Benchmark(count, mean or 1.0, longest or 1, known), share)
+        shared = spark.sparkContext.broadcast(index)
 
         # Not deterministic as far as the planner goes, or it would search once per use.
         parts.append(F.arrow_udf(searcher(shared, overlap), LEAKS).asNondeterministic()("text"))

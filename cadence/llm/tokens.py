@@ -21,7 +21,8 @@ from cadence.llm.frames import ragged, split_words
 KNOWN_WORDS = 300_000
 # Words encoded in one call.
 JOINED_WORDS = 500
-# Marks that, after a letter, always start a piece of their own.
+# Marks that start a piece of their own after a letter whose lower case is one letter. That of
+# the dotted capital I ends in a combining dot, which marks join.
 MARKS = ".,;:!?*#$%&|"
 
 _encoders: dict[str, "WordEncoder"] = {}
@@ -74,7 +75,7 @@ class WordEncoder:
         marked = {}
         for word in words:
             core = word.rstrip(MARKS)
-            if core and len(core) < len(word) and core[-1].isalpha() and "<|" not in word:
+            if core and len(core) < len(word) and core[-1].isalpha() and len(core[-1].lower()) == 1 and "<|" not in word:
                 marked[word] = core, word[len(core) :]
         parts = {p for pair in marked.values() for p in pair}
         parts.update(w for w in words if w not in marked)

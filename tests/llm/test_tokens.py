@@ -27,7 +27,7 @@ def test_packing_returns_every_value():
 def test_store_holds_the_ids_of_whole_texts(spark, scratch_dir, monkeypatch, block):
     monkeypatch.setattr(token_store, "BLOCK_IDS", block)
     rng = random.Random(1)
-    texts = TEXTS + [" ".join("".join(rng.choices("abcdeé.!1", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 300))) for _ in range(40)]
+    texts = TEXTS + [" ".join("".join(rng.choices("abcdeéİIß.!,1", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 300))) for _ in range(40)]
     ids = [7, 7, None, *range(100, 97 + len(texts))]
     rows = list(zip(ids, texts, ["x"] * len(texts)))
     rng.shuffle(rows)
