@@ -8,56 +8,96 @@ introduce it. After a few rounds, numbers and codes that follow a trusted patter
 identifiers too, whatever their format.
 
 Everything is made of column functions. A regular expression's matches are placed by the
-lengths of the matches and of the pieces between them.
+lengths of the matches and of the pieces between them, added up block by block, so that the
+work grows with the text's length however many matches it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.frames import stored
-from cadence.operators.joins import broadcast_if_small, with_scalar_row
+from cadence.operators.joins import broadcast_if_small
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
-# Each finds what the plain pattern in the comment finds, leftmost and non-overlapping.
-# Quantifiers that never give back, and a start that isn't inside a run already tried,
-# keep the search linear in the text's length.
+# Each finds what the plain pattern in the comment finds, leftmost and non-overlapping, if it
+# has the stated number of digits. Quantifiers that never give back, and a start that isn't
+# inside a run already tried, keep the search linear in the text's length.
 PATTERNS = (
     # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
     r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    # [0-9]([\x20-]?[0-9])+
-    r"[0-9](?:[\x20-]?[0-9])++",
-    # \+[0-9][\x20().0-9-]+[0-9]
-    r"\+[0-9][\x20().0-9-]+[0-9]",
-    # Codes of 6 to 40 letters, digits and hyphens with a digit, standing alone.
-    r"(?<![\p{L}\p{N}._@+/=-])(?=[A-Za-z-]{0,39}[0-9])[A-Za-z0-9-]{6,40}+(?![\p{L}\p{N}_@+/=-])",
+    # [0-9]([\x20-]?[0-9])+, 14 to 19 digits
+    r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
+    # \+[0-9][\x20().0-9-]+[0-9], 10 to 15 digits
+    r"\+[0-9](?:[\x20().-]*+[0-9]){9,14}+(?![\x20().-]*+[0-9])",
+    # Codes of 6 to 40 letters, digits and hyphens with four digits, standing alone.
+    r"(?<![\p{L}\p{N}._@+/=-])(?=(?:[A-Za-z-]*+[0-9]){4})[A-Za-z0-9-]{6,40}+(?![\p{L}\p{N}_@+/=-])",
 )
 # A text without this has no match.
 HINTS = ("@", ".", None, "+", None)
-# The last word before an instance, without marks.
-BEFORE = r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$"
+# The last word before an instance, without marks, in text that is read backwards.
+BEFORE = r"^[^\p{L}\p{N}]*+([\p{L}\p{N}]++)"
+# Values that are added up in one go. More make longer blocks, fewer make more of them.
+BLOCK = 128
+LAST = (1 << 31) - 1
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _scanned(array: Column, kind: str, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    none = F.array().cast(f"array<{kind}>")
+
+    def step(state: Column, value: Column) -> Column:
+        return F.struct(add(state["sum"], value).alias("sum"), F.concat(state["all"], F.array(state["sum"])).alias("all"))
+
+    return F.aggregate(array, F.struct(start.alias("sum"), none.alias("all")), step, lambda s: s["all"])
+
+
+def running(values: Column, first: Column, add: Callable[[Column, Column], Column], kind: str = "int") -> Column:
+    """For each value of an array, what ``add`` makes of all values before it, from ``first`` on.
+
+    Every block starts from what the blocks before it add up to, as ``add`` is associative.
+    """
+
+    def cut(array: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(array) - 1) / BLOCK).cast("int"))
+        return F.when(F.size(array) > 0, F.transform(places, lambda b: F.slice(array, b * BLOCK + 1, BLOCK))).otherwise(F.array().cast(f"array<array<{kind}>>"))
+
+    def joined(blocks: Column) -> Column:
+        starts = _scanned(F.transform(blocks, lambda block: F.aggregate(block, first, add)), kind, first, add)
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: _scanned(block, kind, start, add)))
+
+    return bound(bound(values, cut), joined)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches as an array of (start, end, value, before); positions count code points,
-    and ``before`` is the lower-case word in front, empty if there is none nearby."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern, -1)
+    and ``before`` is the lower-case word in front, empty if there is none since the last match."""
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["value"])
-        before = F.lower(F.regexp_extract(F.right(pair["piece"], F.lit(40)), BEFORE, 1))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def span(at: Column, of: Column) -> Column:
+        start = at + F.length(of["piece"])
+        before = F.lower(F.reverse(F.regexp_extract(F.reverse(of["piece"]), BEFORE, 1)))
+        return F.struct(start.alias("start"), (start + F.length(of["value"])).alias("end"), of["value"].alias("value"), before.alias("before"))
 
-    pairs = F.zip_with(F.slice(pieces, 1, F.size(values)), values, lambda p, v: F.struct(p.alias("piece"), v.alias("value")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.size(values) > 0, spans).otherwise(none)
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["piece"]) + F.length(p["value"]))
+        return F.zip_with(running(lengths, F.lit(0), lambda a, b: a + b), pairs, span)
+
+    def paired(values: Column) -> Column:
+        pieces = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        pairs = F.zip_with(pieces, values, lambda p, v: F.struct(p.alias("piece"), v.alias("value")))
+        none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+        return F.when(F.size(values) > 0, bound(pairs, placed)).otherwise(none)
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), paired)
 
 
 def _digits(value: Column) -> Column:
@@ -91,9 +131,21 @@ def instances(documents: DataFrame) -> DataFrame:
         hinted = F.when(text.contains(hint), text) if hint else text
         spans = F.filter(matches(F.coalesce(hinted, F.lit("")), pattern), _valid_span(kind))
         found.append(F.transform(spans, _of_kind(kind)))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(*found[:4]).alias("spans"), found[4].alias("codes"))
-    alone = F.filter("codes", lambda c: ~F.exists("spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return rows.select("doc_id", F.array_sort(F.concat("spans", alone)).alias("spans"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(*found[:4]).alias("known"), found[4].alias("codes"))
+    spans = F.when((F.size("known") > 0) & (F.size("codes") > 0), bound(F.array_sort(F.concat("known", "codes")), _without_overlaps))
+    return rows.select("doc_id", F.coalesce(spans, F.array_sort(F.concat("known", "codes"))).alias("spans"))
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Sorted spans without the codes that overlap a span of another kind."""
+    ends = F.transform(spans, lambda s: F.when(s["kind"] < 4, s["end"]).otherwise(0))
+    starts = F.reverse(F.transform(spans, lambda s: F.when(s["kind"] < 4, s["start"]).otherwise(LAST)))
+    reached = running(ends, F.lit(0), lambda a, b: F.greatest(a, b))
+    following = F.reverse(running(starts, F.lit(LAST), lambda a, b: F.least(a, b)))
+    # At equal starts a code comes last, so what overlaps it starts before it, or inside it.
+    around = F.zip_with(F.zip_with(spans, reached, lambda s, r: F.struct(s.alias("span"), r.alias("reached"))), following, lambda a, f: F.struct(a["span"].alias("span"), a["reached"].alias("reached"), f.alias("following")))
+    alone = F.filter(around, lambda a: (a["span"]["kind"] < 4) | (a["reached"] <= a["span"]["start"]) & (a["following"] >= a["span"]["end"]))
+    return F.transform(alone, lambda a: a["span"])
 
 
 def _valid_span(kind: int):
@@ -133,12 +185,18 @@ def trusted_patterns(documents: DataFrame, rows: DataFrame, rounds: int = 3, tru
 def find(documents: DataFrame) -> DataFrame:
     """(doc_id, spans): personal data of every document, by start.
 
-    ``kind`` is a number in ``KINDS``; ends are exclusive. A null text is empty.
+    ``kind`` is a number in ``KINDS``; ends are exclusive. A null text is empty. The time taken
+    grows with a text's length, also where it is full of numbers.
     """
-    rows, _ = stored(instances(documents), "instances")
-    words = trusted_patterns(documents, rows).agg(F.collect_set("before").alias("_words"))
-    # One row: words that mostly introduce identifiers are a small part of a vocabulary.
-    return with_scalar_row(rows, words).select("doc_id", F.filter("spans", lambda s: (s["kind"] < 4) | F.array_contains("_words", s["before"])).alias("spans"))
+    # Numbered as they are stored, so that a row keeps its number whatever its doc_id.
+    rows, _ = stored(instances(documents).withColumn("row", F.monotonically_increasing_id()), "instances")
+    codes = rows.select("row", F.explode(F.filter("spans", lambda s: s["kind"] == 4)).alias("span"))
+    words = trusted_patterns(documents, rows).withColumnRenamed("before", "word")
+    trusted = codes.join(broadcast_if_small(words), F.col("span.before") == F.col("word"), "left_semi")
+    found, _ = stored(trusted.groupBy("row").agg(F.collect_list("span").alias("codes")), "identifiers")
+    known = F.filter("spans", lambda s: s["kind"] < 4)
+    merged = F.when(F.col("codes").isNull(), known).otherwise(F.array_sort(F.concat(known, "codes")))
+    return rows.join(broadcast_if_small(found), "row", "left").select("doc_id", merged.alias("spans"))
 
 
 def listed(spans: Column) -> Column:

@@ -52,12 +52,22 @@ def test_empty_store(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("block", [1, 3, 1000])
-def test_documents_in_flat_files(spark, block):
+def test_documents_in_flat_files(spark, scratch_dir, block):
     end = 9
-    files = {"a": [1, 2, end, end, 3, 4, 5, 6, 7, end], "b": [end], "c": [1, 2, 3, 4], "d": [], "e": [1, end, 2]}
-    rows = [(k, bytearray(np.array(v, "<u2").tobytes()), 0) for k, v in files.items()] + [("f", None, 0)]
-    table = spark.createDataFrame(rows, "path string, content binary, start int")
-    found = token_counts.document_sizes(table, end, block_ids=block).orderBy("path", "document").collect()
-    assert [tuple(r) for r in found] == [
-        ("a", 0, 0, 3), ("a", 1, 3, 1), ("a", 2, 4, 6), ("b", 0, 0, 1), ("c", 0, 0, 4), ("e", 0, 0, 2), ("e", 1, 2, 1),
+    files = {"a b": [1, 2, end, end, 3, 4, 5, 6, 7, end], "b": [end], "c": [1, 2, 3, 4], "d": [], "e%41": [1, end, 2]}
+    for name, ids in files.items():
+        with open(os.path.join(scratch_dir, name), "wb") as file:
+            file.write(np.array(ids, "<u2").tobytes())
+    ranges = token_counts.flat_ranges(spark, scratch_dir, block_ids=block)
+    assert ranges.count() == sum(-(-len(ids) // block) for ids in files.values())  # each is a task's work
+    found = token_counts.document_sizes(ranges, end).collect()
+    assert sorted((os.path.basename(r["path"]), *r[1:]) for r in found) == [
+        ("a b", 0, 0, 3), ("a b", 1, 3, 1), ("a b", 2, 4, 6), ("b", 0, 0, 1), ("c", 0, 0, 4), ("e%41", 0, 0, 2), ("e%41", 1, 2, 1),
     ]
+
+
+def test_flat_file_with_half_an_id(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "half"), "wb") as file:
+        file.write(b"123")
+    with pytest.raises(Exception, match="incomplete last id"):
+        token_counts.flat_ranges(spark, scratch_dir).collect()
