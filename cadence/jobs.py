@@ -426,6 +426,9 @@ def listener_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mood_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted moods. The held-out accuracy and that of the most frequent mood are written
+    beside them as JSON (``mood_classifier_report``)."""
+    written(spark, tables_dir, "mood_classifier_report", mood_classifier_quality(spark, tables_dir))
     return ml.mood_classifier(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
 
 

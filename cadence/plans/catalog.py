@@ -89,6 +89,10 @@ SELECT DISTINCT * FROM songs WHERE song_id NOT IN (SELECT song_id FROM plays WHE
 """
 
 
+# White space in any script.
+_SPACE = r"[\t-\r\x{85}\p{Z}]"
+
+
 def label_variants(songs: DataFrame) -> DataFrame:
     """Genre and mood values that differ only by case or surrounding white space from
     another stored value, with their normalised form and catalog row counts."""
@@ -99,7 +103,7 @@ def label_variants(songs: DataFrame) -> DataFrame:
             values.select(
                 F.lit(column).alias("column_name"),
                 "value",
-                F.lower(F.regexp_replace("value", r"^\s+|\s+$", "")).alias("normalized"),
+                F.lower(F.regexp_replace("value", f"^{_SPACE}+|{_SPACE}+$", "")).alias("normalized"),
                 "songs",
             )
         )
@@ -112,7 +116,7 @@ LABEL_VARIANTS_SQL = """
 WITH v AS (SELECT 'genre' AS column_name, genre AS value, count(*) AS songs FROM songs WHERE genre IS NOT NULL GROUP BY genre
            UNION ALL
            SELECT 'mood', mood, count(*) FROM songs WHERE mood IS NOT NULL GROUP BY mood),
-n AS (SELECT *, lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS normalized FROM v)
+n AS (SELECT *, lower(regexp_replace(value, '^[\\t-\\r\\x{85}\\p{Z}]+|[\\t-\\r\\x{85}\\p{Z}]+$', '', 'g')) AS normalized FROM v)
 SELECT column_name, value, normalized, songs FROM n
 QUALIFY count(*) OVER (PARTITION BY column_name, normalized) >= 2
 """

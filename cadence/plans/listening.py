@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.time import ntz_literal, parse_play_time
+from cadence.functions.time import ntz_literal, parse_play_time, text_since
 from cadence.operators.distinct import sketched_distinct_count
 from cadence.operators.joins import with_scalar_row
 from cadence.operators.quantiles import value_at_rank
@@ -463,7 +463,7 @@ def trending_songs(
     growth = recent / (previous + 1); songs need ``min_recent`` recent plays. Only the
     two weeks are read past the time filter.
     """
-    rows = valid_time_plays(plays, require_song=True)
+    rows = valid_time_plays(plays.where(text_since("timestamp", as_of - dt.timedelta(days=14))), require_song=True)
     week1 = _since(as_of, 7)
     week2 = _since(as_of, 14)
     end = ntz_literal(as_of)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.keys import md5_text_key
-from cadence.functions.time import ntz_literal, parse_play_time
+from cadence.functions.time import ntz_literal, parse_play_time, text_since
 from cadence.operators.joins import broadcast_if_small, with_scalar_row
 from cadence.operators.ranking import rows_at_group_max, top_n_per_group
 from cadence.plans.common import SQL_WITH, SQL_WITH_PLAYS
@@ -175,7 +175,7 @@ EXTRACT_HOUR_SQL = SQL_WITH_PLAYS + "SELECT user_id, song_id, CAST(hour(ts) AS I
 def lookback_cutoff(plays: DataFrame, as_of: dt.datetime = AS_OF, days: int = 7) -> DataFrame:
     """The look-back bound (``as_of`` minus ``days``) and how many plays fall on or after it."""
     cutoff = ntz_literal(as_of) - F.make_dt_interval(days=F.lit(days))
-    return plays.agg(
+    return plays.where(text_since("timestamp", as_of - dt.timedelta(days=days))).agg(
         F.count(F.when(parse_play_time("timestamp") >= cutoff, F.lit(1))).alias("plays_since")
     ).select(cutoff.alias("cutoff"), "plays_since")
 

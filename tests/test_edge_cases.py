@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators.joins import enrich
-from cadence.plans import activity, listening, quality, recommend
+from cadence.plans import activity, catalog, listening, ml, quality, recommend
 from cadence.functions.time import parse_play_time
 from cadence.sources.play_lines import classify_play_lines
 from cadence.sources.tables import PLAY_LINES_SCHEMA, PLAYS_SCHEMA, SONGS_SCHEMA
@@ -168,3 +168,14 @@ def test_a_heard_song_with_several_catalog_copies_costs_no_recommendation(spark)
     plays = spark.createDataFrame(plays, PLAYS_SCHEMA)
     found = recommend.mood_recommendations(enrich(plays, songs), plays, songs).groupBy("user_id").count().collect()
     assert len(found) == 30 and {r["count"] for r in found} == {3}
+
+
+def test_labels_that_differ_by_white_space_of_any_script(spark):
+    songs = spark.createDataFrame([("S1", "t", "a", "Pop", None), ("S2", "t", "a", "\u00a0pop\u2003", None), ("S3", "t", "a", "Rock", None)], SONGS_SCHEMA)
+    assert {r["value"] for r in catalog.label_variants(songs).collect()} == {"Pop", "\u00a0pop\u2003"}
+
+
+def test_empty_cluster_gets_the_farthest_listener(spark):
+    rows = [("a", [0.0, 0.0], 0), ("b", [0.2, 0.0], 0), ("c", [1.0, 0.0], 0)]
+    assigned = spark.createDataFrame(rows, "user_id string, _x array<double>, cluster int")
+    assert ml._centers(assigned, 2, 2, [[0.0, 0.0], [9.0, 9.0]])[1] == [1.0, 0.0]

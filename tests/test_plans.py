@@ -60,3 +60,9 @@ def test_top_k_without_full_sort(spark, data_dir):
 def test_catalog_join_is_broadcast(spark, data_dir):
     plan = _plan(jobs.enriched_log(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("name", ["lookback_cutoff", "trending_songs", "weekly_retention_cohorts"])
+def test_time_bound_reaches_the_scan(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThanOrEqual(timestamp," in plan
