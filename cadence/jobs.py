@@ -19,6 +19,7 @@ from cadence.operators.joins import enrich
 from cadence.plans import (
     activity,
     catalog,
+    co_listeners,
     forecasts,
     graph,
     listening,
@@ -463,6 +464,10 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suited
 
 
+def song_co_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return co_listeners.song_co_listeners(plays_table(spark, tables_dir))
+
+
 def same_song_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return same_songs.same_song_groups(songs_table(spark, tables_dir))
 
