@@ -32,7 +32,9 @@ from cadence.plans import (
     report,
     same_songs,
     sampling,
+    similar_songs,
 )
+from cadence.plans import similar_listeners as listener_tastes
 from cadence.sources.sinks import write_json, write_parquet
 from cadence.sources import play_lines
 from cadence.sources.storage import cut_lineage, job_dir
@@ -468,6 +470,14 @@ def song_co_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co_listeners.song_co_listeners(plays_table(spark, tables_dir))
 
 
+def approx_similar_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar_songs.similar_songs(plays_table(spark, tables_dir))
+
+
+def similar_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listener_tastes.similar_listeners(plays_table(spark, tables_dir), songs_table(spark, tables_dir))
+
+
 def same_song_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return same_songs.same_song_groups(songs_table(spark, tables_dir))
 
