@@ -18,12 +18,12 @@ from tokenizers import Tokenizer
 from cadence.llm.frames import ragged, split_words
 
 # Distinct words whose ids a worker remembers between batches.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 # Words encoded in one call.
 JOINED_WORDS = 500
-# Marks that start a piece of their own after a letter whose lower case is one letter. That of
-# the dotted capital I ends in a combining dot, which marks join.
-MARKS = ".,;:!?*#$%&|"
+# Marks at the end of a word, which are a piece of their own after a letter and so are split off.
+# The dotted capital I is left out: its lower case ends in a combining dot, which marks join.
+MARKS = r"([^\PL\x{130}])([.,;:!?*#$%&|]+)([\t-\r ]|$)"
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -70,20 +70,6 @@ class WordEncoder:
         self.pool = np.concatenate([self.pool, ids])
         self.size = np.concatenate([self.size, size])
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Learn new words; letters with marks after them take the ids of the two parts."""
-        marked = {}
-        for word in words:
-            core = word.rstrip(MARKS)
-            if core and len(core) < len(word) and core[-1].isalpha() and len(core[-1].lower()) == 1 and "<|" not in word:
-                marked[word] = core, word[len(core) :]
-        parts = {p for pair in marked.values() for p in pair}
-        parts.update(w for w in words if w not in marked)
-        self._learn(sorted(parts - self.number.keys()))
-        rows = np.array([self.number[p] for pair in marked.values() for p in pair], np.int64)
-        size = self.size[rows]
-        self._add(list(marked), self.pool[ragged(self.first[rows], size)], size.reshape(-1, 2).sum(axis=1))
-
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words to the pool."""
         plain = [w for w in words if w.isalpha()]
@@ -108,8 +94,9 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; ``end_id`` is appended to each."""
         texts = pc.fill_null(texts, "")
-        if self.lower and not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token could appear
-            texts = pc.ascii_lower(texts)
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else a special token could appear or be cut
+            texts = pc.ascii_lower(texts) if self.lower else texts
+            texts = pc.replace_substring_regex(texts, MARKS, r"\1 \2\3")
         numbers, starts, words = split_words(texts)
         number = self.number
         new = [w for w in words if w not in number]
@@ -117,7 +104,7 @@ class WordEncoder:
             if len(number) + len(new) > KNOWN_WORDS:
                 self._forget()
                 number, new = self.number, words
-            self._learn_words(new)
+            self._learn(new)
         rows = np.fromiter(map(number.__getitem__, words), np.int64, len(words))[numbers]
         lengths = self.size[rows]
         ids = self.pool[ragged(self.first[rows], lengths)]
