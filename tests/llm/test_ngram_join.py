@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from cadence.llm import ngram_join
+from cadence.llm.frames import stored
 from cadence.sources.tables import table_path
 
 
@@ -119,5 +120,24 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert sorted(map(tuple, found), key=key) == [(None, 1, None), (None, 2, 7), (7, 2, 7), (7, 2, 7), (9, 0, 9)]
 
 
+def test_intermediate_tables_are_smaller_than_the_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.randrange(10**4)}" for _ in range(3000)) for _ in range(40)]
+    texts += [f"{t} more" for t in texts]
+    sizes = []
+
+    def measured(df, what):
+        table, path = stored(df, what)
+        folder = path.removeprefix("file:")
+        sizes.append(sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.startswith("part-")))
+        return table, path
+
+    monkeypatch.setattr(ngram_join, "stored", measured)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(documents).collect()}
+    assert found == {i: i % 40 for i in range(80)}
+    assert max(sizes) < sum(map(len, texts)) / 2
+
+
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
