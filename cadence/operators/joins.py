@@ -70,3 +70,13 @@ def with_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn("_one", F.lit(1))
     right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
     return left.join(right, "_one").drop("_one")
+
+
+# Rows that one task sorts at once, about.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Tasks over which to deal the rows of ``df``: more for a larger table, so that the memory
+    of one doesn't grow with it."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1 + df.count() // ROWS_PER_TASK)

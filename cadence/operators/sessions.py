@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.joins import tasks_for
 from cadence.sources.storage import cut_lineage
 
 _B = "_bucket"
@@ -28,9 +29,10 @@ def session_segments(df: DataFrame, gap_seconds: int = 1800, user_col: str = "us
     Adds ``_bucket`` (the hour) and ``_segment`` (time of the first play of the row's
     run within its bucket). A run starts at the bucket's first play and at each play
     more than ``gap_seconds`` after the previous play start; equal times share a run.
-    Rows must have a non-NULL user and time. One shuffle, by (listener, hour).
+    Rows must have a non-NULL user and time. One shuffle, by (listener, hour), over a number of
+    tasks that grows with the rows.
     """
-    rows = df.withColumn(_B, F.date_trunc("hour", ts_col))
+    rows = df.withColumn(_B, F.date_trunc("hour", ts_col)).repartition(tasks_for(df), user_col, _B)
     w_in = Window.partitionBy(user_col, _B).orderBy(ts_col)
     prev = F.lag(ts_col).over(w_in)
     starts = prev.isNull() | (F.col(ts_col) > prev + _seconds(gap_seconds))
