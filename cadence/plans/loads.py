@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.functions.time import ntz_literal, parse_play_time
+from cadence.operators.joins import tasks_for
 from cadence.sources.sinks import write_parquet
 from cadence.sources.storage import read_if_present
 from cadence.sources.tables import PLAYS_SCHEMA
@@ -34,12 +35,12 @@ def with_play_date(plays: DataFrame) -> DataFrame:
 def load_plays_by_date(plays: DataFrame, table_dir: str) -> None:
     """Write the whole log into ``table_dir`` partitioned by ``play_date``.
 
-    Rows whose time is unreadable go to the NULL-date partition. There is no shuffle
-    before the write: a day of plays can be far larger than one task should handle,
-    and the log is stored in arrival order, so each scan split already covers only a
-    few play dates and writes one file into each of them.
+    Rows whose time is unreadable go to the NULL-date partition. A task sorts its rows by
+    date to write them, so they are first dealt over tasks in ranges of dates; a day too
+    large for one task is shared by several.
     """
-    write_parquet(with_play_date(plays), table_dir, partition_by=["play_date"])
+    dealt = with_play_date(plays).repartitionByRange(tasks_for(plays), "play_date", "received_at", "user_id", "song_id")
+    write_parquet(dealt, table_dir, partition_by=["play_date"])
 
 
 def reload_play_date(plays: DataFrame, table_dir: str, day: dt.date | None) -> None:

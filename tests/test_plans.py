@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import jobs
-from cadence.plans import listening, recommend
+from cadence.operators import joins, sessions
+from cadence.plans import listening, loads, recommend
+from cadence.sources.tables import PLAYS_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -66,3 +70,16 @@ def test_catalog_join_is_broadcast(spark, data_dir):
 def test_time_bound_reaches_the_scan(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "GreaterThanOrEqual(timestamp," in plan
+
+
+def test_tasks_that_sort_grow_in_number_with_the_log(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    start = dt.datetime(2026, 3, 1)
+    rows = [(f"u{n % 70}", f"s{n}", str(start + dt.timedelta(minutes=n)), 60, start + dt.timedelta(minutes=n)) for n in range(2000)]
+    plays = spark.createDataFrame(rows, PLAYS_SCHEMA)
+    timed = plays.withColumn("ts", F.col("timestamp").cast("timestamp_ntz"))
+    per_task = sessions.session_segments(timed).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 200
+    loads.load_plays_by_date(plays, scratch_dir + "/plays")
+    per_file = spark.read.parquet(scratch_dir + "/plays").groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count"), F.sum("count")).first()[0] < 200
