@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadence import jobs
 from cadence.operators import joins, sessions
-from cadence.plans import listening, loads, recommend
+from cadence.plans import listening, loads, ml, recommend
 from cadence.sources.tables import PLAYS_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -83,3 +83,11 @@ def test_tasks_that_sort_grow_in_number_with_the_log(spark, scratch_dir, monkeyp
     loads.load_plays_by_date(plays, scratch_dir + "/plays")
     per_file = spark.read.parquet(scratch_dir + "/plays").groupBy("_metadata.file_path").count()
     assert per_file.agg(F.max("count"), F.sum("count")).first()[0] < 200
+
+
+def test_mood_features_are_computed_once(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    songs = jobs.songs_table(spark, tables)
+    features = ml.mood_features(jobs.plays_table(spark, tables), ml.labelled_songs(songs))
+    assert features.count() > 0
+    assert not any("plays.parquet" in file for file in features.inputFiles())
