@@ -4,15 +4,13 @@ Draws are seeded by hashing (seed, listener, item) with md5, so they are the sam
 any cluster and can be checked by any SQL engine; ``rand(seed)`` would change with
 partitioning.
 
-Nothing here builds a listeners x catalog table. Candidate pools and (genre, mood)
-cells are bounded by the catalog and travel to executors as arrays in a handful of
-rows; each listener's row then does its own selection on them.
+Nothing here stores or shuffles a listeners x catalog table. Candidate pools and
+(genre, mood) cells are bounded by the catalog and travel to executors; each listener's
+row then does its own selection on them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +20,10 @@ from cadence.operators.ranking import top_n_per_group
 from cadence.plans.common import SQL_WITH
 from cadence.sources.storage import cut_lineage
 
-# Songs per candidate chunk: one chunk is one row holding an array of songs.
-POOL_CHUNK_SONGS = 4096
+# Keys that one task computes, about.
+KEYS_PER_TASK = 20_000_000
+# Greater than any key, which are hexadecimal digits.
+ALL_KEYS = "g"
 
 
 def _count(name: str) -> F.Column:
@@ -48,93 +48,59 @@ def mood_recommendations(
 ) -> DataFrame:
     """Up to ``k`` unheard ``to_mood`` songs for each listener whose top mood is ``from_mood``.
 
-    Candidates are the distinct (song_id, title, artist) of catalog rows in
-    ``to_mood``, played or not, minus every song id the listener has in the log. Per
+    Candidates are the song ids with a catalog row in ``to_mood``, played or not, minus every
+    song id the listener has in the log. Title and artist are those of the first such row. Per
     listener the ``k`` candidates with the smallest md5 of ``seed|user|song`` win.
 
-    Plan: the pool is cut into chunks of at most :data:`POOL_CHUNK_SONGS` songs, one
-    row each. Every cohort listener meets every chunk through an equi-join on the
-    chunk number (chunks are broadcast; their count is bounded by the catalog), sorts
-    the chunk by its own hash keys and keeps its first ``k`` unheard songs. A final
-    top-k per listener merges the chunks. The listener's heard set is cut to pool
-    songs first, so it is bounded by the pool, and no (listener, song) pair table is
-    ever shuffled.
+    Plan: the draw needs a key for every listener and candidate, so listeners are dealt over
+    tasks by the number of keys to compute. Keys are uniform: those a listener needs almost
+    surely lie below a bound, and only they leave the join. A listener for whom too few do is
+    drawn again without a bound, so the answer is exact either way.
     """
+    spark = enriched.sparkSession
     # The cohort (one row per listener in it) feeds two branches; checkpointing it
     # keeps the enriched log from being read and aggregated twice.
-    cohort = cut_lineage(dominant_label_users(enriched, "mood", from_mood), enriched.sparkSession)
-    pool = songs.where(F.col("mood") == to_mood).select("song_id", "title", "artist").distinct()
+    cohort = cut_lineage(dominant_label_users(enriched, "mood", from_mood), spark)
+    pool = songs.where(F.col("mood") == to_mood).groupBy("song_id").agg(F.min(F.struct("title", "artist")).alias("_row"))
+    pool = cut_lineage(pool.select("song_id", "_row.*"), spark)
     n_pool = pool.count()
-    n_chunks = max(1, math.ceil(n_pool / POOL_CHUNK_SONGS))
-    chunks = pool.groupBy(F.pmod(F.xxhash64("song_id"), F.lit(n_chunks)).alias("_chunk")).agg(
-        F.collect_list(F.struct("song_id", "title", "artist")).alias("_songs")
-    )
-    pool_ids = pool.groupBy("song_id").agg(F.count(F.lit(1)).alias("_rows"))
+    ids = pool.select("song_id")
     if n_pool <= BROADCAST_MAX_ROWS:
-        pool_ids, chunks = F.broadcast(pool_ids), F.broadcast(chunks)
-    heard = (
-        plays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-        .select("user_id", "song_id")
-        .join(pool_ids, "song_id")
-        .join(cohort, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_set(F.struct("song_id", "_rows")).alias("_songs"))
-        # A heard song takes as many rows of the pool as the catalog has copies of it.
-        .select(
-            "user_id",
-            F.col("_songs.song_id").alias("_heard"),
-            F.aggregate("_songs._rows", F.lit(0).cast("bigint"), lambda n, rows: n + rows).alias("_heard_rows"),
-        )
-    )
-    listeners = cohort.join(heard, "user_id", "left").select(
-        "user_id",
-        F.coalesce(F.col("_heard"), F.array().cast("array<string>")).alias("_heard"),
-        F.coalesce(F.col("_heard_rows"), F.lit(0)).cast("int").alias("_heard_rows"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"),
-    )
-    paired = listeners.join(chunks, "_chunk")
-    user = F.col("user_id")
-    keyed = F.transform(
-        F.col("_songs"),
-        lambda s: F.struct(
-            md5_text_key(seed, user, s["song_id"]).alias("k"),
-            s["song_id"].alias("song_id"),
-            s["title"].alias("title"),
-            s["artist"].alias("artist"),
-        ),
-    )
-    # Keys are uniform hex strings, so the smallest ``need`` of them almost surely lie
-    # below the quantile 8 * need / size: sort only those. If fewer survive (or the
-    # quantile reaches 1), sort the whole chunk; the answer is exact either way.
-    need = F.col("_heard_rows") + F.lit(k)
-    share = F.lit(8.0) * need / F.size("_songs")
-    cutoff = F.when(
-        share < 1, F.lower(F.lpad(F.hex(F.floor(share * F.lit(float(1 << 32))).cast("bigint")), 8, "0"))
-    ).otherwise(F.lit("g"))
-    keyed_col = "_keyed"
-    low = F.filter(F.col(keyed_col), lambda s: s["k"] < F.col("_cutoff"))
-    pool_part = F.when(F.size(low) >= need, low).otherwise(F.col(keyed_col))
-    first = F.slice(F.array_sort(pool_part), 1, need)
-    paired = paired.select("user_id", "_heard", "_heard_rows", keyed.alias(keyed_col), cutoff.alias("_cutoff"), "_songs")
-    unheard = F.filter(first, lambda s: ~F.array_contains(F.col("_heard"), s["song_id"]))
-    per_chunk = paired.select("user_id", F.explode(F.slice(unheard, 1, k)).alias("c")).select(
-        "user_id", "c.k", "c.song_id", "c.title", "c.artist"
-    )
-    best = top_n_per_group(
-        per_chunk, ["user_id"], [F.asc("k"), F.asc("song_id"), F.asc("title"), F.asc("artist")], k
-    )
-    return best.select("user_id", "song_id", "title", "artist")
+        pool, ids = F.broadcast(pool), F.broadcast(ids)
+    heard = plays.select("user_id", "song_id").join(ids, "song_id").join(cohort, "user_id", "left_semi").distinct()
+    heard = cut_lineage(heard, spark)
+    # Of the smallest keys, as many as the listener has heard may drop out.
+    need = F.coalesce("_heard", F.lit(0)) + F.lit(k)
+    share = (need + 8 * F.sqrt(need) + 16) / F.lit(float(max(n_pool, 1)))
+    bound = F.when(share < 1, F.lower(F.lpad(F.hex(F.floor(share * F.lit(float(1 << 32))).cast("bigint")), 8, "0")))
+    listeners = cohort.join(heard.groupBy("user_id").agg(_count("_heard")), "user_id", "left")
+    listeners = listeners.select("user_id", F.coalesce(bound, F.lit(ALL_KEYS)).alias("_bound"))
+
+    def draw(users: DataFrame) -> DataFrame:
+        tasks = max(spark.sparkContext.defaultParallelism, 1 + users.count() * n_pool // KEYS_PER_TASK)
+        key = md5_text_key(seed, F.col("user_id"), F.col("song_id"))
+        drawn = users.repartition(tasks, "user_id").join(ids, key < F.col("_bound")).select("user_id", "song_id", "_bound", key.alias("_key"))
+        unheard = drawn.join(heard, ["user_id", "song_id"], "left_anti")
+        return cut_lineage(top_n_per_group(unheard, ["user_id"], [F.asc("_key"), F.asc("song_id")], k), spark)
+
+    best = draw(listeners)
+    full = best.groupBy("user_id").agg(_count("_n")).where(F.col("_n") >= k)
+    short = cut_lineage(listeners.where(F.col("_bound") < ALL_KEYS).join(full, "user_id", "left_anti"), spark)
+    if not short.isEmpty():
+        best = best.join(short, "user_id", "left_anti").unionByName(draw(short.withColumn("_bound", F.lit(ALL_KEYS))))
+    return best.join(pool, "song_id").select("user_id", "song_id", "title", "artist")
 
 
 MOOD_RECOMMENDATIONS_SQL = SQL_WITH + """
 , m AS (SELECT user_id, mood, count(*) AS n FROM e WHERE user_id IS NOT NULL GROUP BY user_id, mood),
 d AS (SELECT user_id, mood FROM m QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, mood ASC NULLS LAST) = 1),
-pool AS (SELECT DISTINCT song_id, title, artist FROM songs WHERE mood = 'Happy')
+pool AS (SELECT song_id, title, artist FROM songs WHERE mood = 'Happy'
+         QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY title NULLS FIRST, artist NULLS FIRST) = 1)
 SELECT d.user_id, pool.song_id, pool.title, pool.artist FROM d, pool
 WHERE d.mood = 'Sad'
   AND NOT EXISTS (SELECT 1 FROM plays p WHERE p.user_id = d.user_id AND p.song_id = pool.song_id)
 QUALIFY row_number() OVER (PARTITION BY d.user_id
-  ORDER BY md5('42|' || d.user_id || '|' || pool.song_id), pool.song_id, pool.title, pool.artist) <= 3
+  ORDER BY md5('42|' || d.user_id || '|' || pool.song_id), pool.song_id) <= 3
 """
 
 
