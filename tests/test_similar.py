@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from cadence import jobs
@@ -30,6 +31,15 @@ def test_listeners_equal_comparing_all(spark, data_dir, monkeypatch, tables, cel
     assert_same(jobs.similar_listeners(spark, tables), similar_listeners.SIMILAR_LISTENERS_SQL, tables)
 
 
+def test_nearest_leaves_out_what_is_known_to_be_less_similar():
+    counts = np.random.default_rng(1).integers(0, 9, (900, 6)).astype(float) + np.eye(900, 6)
+    own, least = counts[:300], np.linspace(0.9, 1.1, 300)
+    lengths = np.sqrt((own * own).sum(axis=1)[:, None] * (counts * counts).sum(axis=1))
+    exact = np.round(own @ counts.T / lengths, similar_listeners.DECIMALS)
+    wanted = [(i, j, exact[i, j]) for i in range(300) for j in np.lexsort((np.arange(900), -exact[i]))[:4] if exact[i, j] >= least[i]]
+    assert list(zip(*similar_listeners.nearest(own, counts, 4, least))) == wanted
+
+
 def test_far_cells_are_not_visited(spark, monkeypatch):
     monkeypatch.setattr(similar_listeners, "CELL", 20)
     # Made up: two tastes without a genre in common, 100 shades of each.
