@@ -253,6 +253,15 @@ def test_collaborative_recommendations_match_brute_force(spark, data_dir):
             assert sorted(best[s] for s in mine) == pytest.approx(sorted(best[s] for s in want), rel=1e-5)
 
 
+def test_collaborative_recommendations_are_the_same_in_small_blocks(spark, data_dir, monkeypatch):
+    tables = _tables(data_dir, "sf0.001")
+    model, ratings, items = ml.fit_play_count_model(spark, jobs.plays_table(spark, tables), jobs.songs_table(spark, tables))
+    whole = {(r.user_id, r.rank): r.score for r in ml.recommend_unheard(model, ratings, items).collect()}
+    monkeypatch.setattr(ml, "BLOCK_LISTENERS", 5)
+    monkeypatch.setattr(ml, "BLOCK_SCORED_SONGS", 30)
+    assert whole == {(r.user_id, r.rank): r.score for r in ml.recommend_unheard(model, ratings, items).collect()}
+
+
 def test_song_embeddings_place_consecutive_songs_closer(spark, data_dir):
     tables = _tables(data_dir, "sf0.01")
     vectors = {r.song_id: np.array(r.vector) for r in jobs.song_embeddings(spark, tables).collect()}
