@@ -11,10 +11,15 @@ row then does its own selection on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from hashlib import md5
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.keys import md5_draw, md5_text_key
+from cadence.functions.keys import Md5Ends, md5_draw
 from cadence.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, with_scalar_row
 from cadence.operators.ranking import top_n_per_group
 from cadence.plans.common import SQL_WITH
@@ -22,8 +27,10 @@ from cadence.sources.storage import cut_lineage
 
 # Keys that one task computes, about.
 KEYS_PER_TASK = 20_000_000
-# Greater than any key, which are hexadecimal digits.
-ALL_KEYS = "g"
+# Songs whose keys are computed at once, and the most listeners that take turns with them.
+SONGS_AT_ONCE, LISTENERS_AT_ONCE = 32_768, 256
+# Greater than the first 32 bits of any key.
+ALL_KEYS = 1 << 32
 
 
 def _count(name: str) -> F.Column:
@@ -37,6 +44,36 @@ def dominant_label_users(enriched: DataFrame, label: str, value: str) -> DataFra
     return top.where(F.col(label) == value).select("user_id")
 
 
+def small_keys(spark: SparkSession, users: DataFrame, n_users: int, ids: DataFrame, n_ids: int, seed: int) -> DataFrame:
+    """(user_id, song_id, _key): of every user and song, the md5 of ``seed|user|song`` if its
+    first 32 bits are below the user's ``_bound``.
+
+    Users and songs are dealt into groups, and every group of users meets every group of songs.
+    """
+    songs = ids.groupBy(F.pmod(F.xxhash64("song_id"), F.lit(1 + n_ids // SONGS_AT_ONCE))).agg(F.collect_list("song_id").alias("songs"))
+    together = min(max(KEYS_PER_TASK // max(n_ids, 1), 1), LISTENERS_AT_ONCE, 1 + n_users // spark.sparkContext.defaultParallelism)
+    groups = 1 + n_users // together
+    listeners = users.groupBy(F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("_group"))
+    listeners = listeners.agg(F.collect_list(F.struct("user_id", "_bound")).alias("users")).select("users")
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + n_users * n_ids // KEYS_PER_TASK)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                names = batch.column("songs")[row].values
+                ends, found = Md5Ends(names), []
+                for user in batch.column("users")[row].as_py():
+                    beginning = f"{seed}|{user['user_id']}|".encode()
+                    for n in np.flatnonzero(ends.first_bits(beginning) < user["_bound"]).tolist():
+                        found.append((user["user_id"], ends.texts[n].decode(), md5(beginning + ends.texts[n]).hexdigest()))
+                columns = list(zip(*found)) or [(), (), ()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["user_id", "song_id", "_key"])
+
+    songs = songs.select("songs")
+    met = listeners.repartition(min(tasks, groups)).crossJoin(F.broadcast(songs) if n_ids <= BROADCAST_MAX_ROWS else songs)
+    return met.mapInArrow(run, "user_id string, song_id string, _key string")
+
+
 def mood_recommendations(
     enriched: DataFrame,
     plays: DataFrame,
@@ -54,7 +91,7 @@ def mood_recommendations(
 
     Plan: the draw needs a key for every listener and candidate, so listeners are dealt over
     tasks by the number of keys to compute. Keys are uniform: those a listener needs almost
-    surely lie below a bound, and only they leave the join. A listener for whom too few do is
+    surely lie below a bound, and only they are computed whole and leave the task. A listener for whom too few do is
     drawn again without a bound, so the answer is exact either way.
     """
     spark = enriched.sparkSession
@@ -72,14 +109,12 @@ def mood_recommendations(
     # Of the smallest keys, as many as the listener has heard may drop out.
     need = F.coalesce("_heard", F.lit(0)) + F.lit(k)
     share = (need + 8 * F.sqrt(need) + 16) / F.lit(float(max(n_pool, 1)))
-    bound = F.when(share < 1, F.lower(F.lpad(F.hex(F.floor(share * F.lit(float(1 << 32))).cast("bigint")), 8, "0")))
+    bound = F.when(share < 1, F.floor(share * F.lit(float(1 << 32))).cast("bigint"))
     listeners = cohort.join(heard.groupBy("user_id").agg(_count("_heard")), "user_id", "left")
-    listeners = listeners.select("user_id", F.coalesce(bound, F.lit(ALL_KEYS)).alias("_bound"))
+    listeners = listeners.select("user_id", F.coalesce(bound, F.lit(ALL_KEYS).cast("bigint")).alias("_bound"))
 
     def draw(users: DataFrame) -> DataFrame:
-        tasks = max(spark.sparkContext.defaultParallelism, 1 + users.count() * n_pool // KEYS_PER_TASK)
-        key = md5_text_key(seed, F.col("user_id"), F.col("song_id"))
-        drawn = users.repartition(tasks, "user_id").join(ids, key < F.col("_bound")).select("user_id", "song_id", "_bound", key.alias("_key"))
+        drawn = small_keys(spark, users, users.count(), ids, n_pool, seed)
         unheard = drawn.join(heard, ["user_id", "song_id"], "left_anti")
         return cut_lineage(top_n_per_group(unheard, ["user_id"], [F.asc("_key"), F.asc("song_id")], k), spark)
 
@@ -87,7 +122,7 @@ def mood_recommendations(
     full = best.groupBy("user_id").agg(_count("_n")).where(F.col("_n") >= k)
     short = cut_lineage(listeners.where(F.col("_bound") < ALL_KEYS).join(full, "user_id", "left_anti"), spark)
     if not short.isEmpty():
-        best = best.join(short, "user_id", "left_anti").unionByName(draw(short.withColumn("_bound", F.lit(ALL_KEYS))))
+        best = best.join(short, "user_id", "left_anti").unionByName(draw(short.withColumn("_bound", F.lit(ALL_KEYS).cast("bigint"))))
     return best.join(pool, "song_id").select("user_id", "song_id", "title", "artist")
 
 

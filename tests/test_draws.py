@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from hashlib import md5
 
+import pyarrow as pa
+
+from cadence.functions.keys import Md5Ends
 from cadence.operators.joins import enrich
 from cadence.plans import recommend
 from cadence.sources.tables import PLAYS_SCHEMA, SONGS_SCHEMA
@@ -25,3 +28,20 @@ def test_a_song_with_several_titles_is_drawn_once(spark, monkeypatch):
     plays, songs = spark.createDataFrame(plays, PLAYS_SCHEMA), spark.createDataFrame(songs, SONGS_SCHEMA)
     found = recommend.mood_recommendations(enrich(plays, songs), plays, songs).collect()
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_first_bits_of_many_keys():
+    for texts in (["", "a", "S0000017", "é" * 9], ["S1", "S2"], ["x" * 70, "y"], []):
+        ends = Md5Ends(pa.array(texts, pa.string()))
+        for beginning in ("42|U1|", "42|U12|", "42|U123|", "42|U1234|", "42|" + "ü" * 20 + "|", "z" * 60):
+            wanted = [int(md5((beginning + text).encode()).hexdigest()[:8], 16) for text in texts]
+            assert ends.first_bits(beginning.encode()).tolist() == wanted
+
+
+def test_only_small_keys_leave_the_draw(spark):
+    users, songs = [f"u{n}" for n in range(40)], [f"s{n}" for n in range(500)]
+    bound = 1 << 27
+    frames = spark.createDataFrame([(u, bound) for u in users], "user_id string, _bound long"), spark.createDataFrame([(s,) for s in songs], "song_id string")
+    found = recommend.small_keys(spark, frames[0], len(users), frames[1], len(songs), 42).collect()
+    keys = {(u, s): md5(f"42|{u}|{s}".encode()).hexdigest() for u in users for s in songs}
+    assert sorted(map(tuple, found)) == sorted((*pair, key) for pair, key in keys.items() if int(key[:8], 16) < bound)
