@@ -74,3 +74,24 @@ def test_songs_without_common_listeners(spark):
     found = {tuple(r) for r in similar_songs.similar_songs(plays).collect()}
     assert found == {("s3", 1, "s4", 0.5), ("s4", 1, "s3", 0.5)}
     assert similar_songs.similar_songs(plays.limit(0)).collect() == []
+
+
+def test_shares_from_samples(monkeypatch):
+    random = np.random.default_rng(5)
+    everyone = random.choice(np.arange(-(1 << 31), 1 << 31, 9973), 20_000, replace=False).astype(np.int32)
+    heard = [np.sort(random.choice(everyone[at : at + 9000], n, replace=False)) for at, n in ((0, 8000), (1000, 8000), (0, 300), (100, 40), (5, 1))]
+    a, b = np.array([0, 0, 2, 1, 3]), np.array([1, 2, 3, 3, 4])
+    exact = [len(np.intersect1d(heard[i], heard[j])) / len(np.union1d(heard[i], heard[j])) for i, j in zip(a, b)]
+    for sample, error in ((10_000, 1e-12), (2048, 0.05)):
+        monkeypatch.setattr(similar_songs, "SAMPLE", sample)
+        kept = [listeners[: sample + 1] for listeners in heard]
+        found = similar_songs.shares(a, b, np.arange(5), np.array(list(map(len, heard))), np.array(list(map(len, kept))), np.concatenate(kept))
+        assert np.allclose(found, exact, rtol=0, atol=error)
+
+
+def test_candidates_leave_blocks_only_if_near(spark):
+    # Made up: 400 songs, each with listeners of its own and some of its neighbours'.
+    plays = spark.createDataFrame([(f"u{(3 * n + i) % 1200}", f"s{n:03}", None, None, None) for n in range(400) for i in range(9)], PLAYS_SCHEMA)
+    found = {(r["song_id"], r["rank"]): (r["similar_song_id"], r["similarity"]) for r in similar_songs.similar_songs(plays, 2).collect()}
+    wanted = {(f"s{n:03}", rank): (other, 0.5) for n in range(400) for rank, other in enumerate(sorted((f"s{(n - 1) % 400:03}", f"s{(n + 1) % 400:03}")), 1)}
+    assert len(found) == 800 and sum(found[key] == wanted[key] for key in wanted) >= 0.9 * 800
